@@ -63,16 +63,17 @@ def parse_payload(text: Column) -> Column:
     return F.struct(*fields, parsable.alias("parsable"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Broker rows -> decoded reports with arrival, velocity_kmh, accepted and parsable.
 
-    The payload is parsed once per row; every field reads the parsed struct.
+    The payload is parsed once per row (the struct is expanded by a generator, so later
+    filters on its fields do not repeat the parse); `keep` names extra columns to carry.
     """
     parsed = messages.select(
-        "partition", "offset", F.col("timestamp").alias("arrival"),
+        "partition", "offset", F.col("timestamp").alias("arrival"), *keep,
         F.inline(F.array(parse_payload(F.col("value").cast("string")))),
     )
-    return parsed.select(
+    return parsed.select(*keep,
         *[F.col(c) for c in ("partition", "offset", "arrival", "icao24", "callsign",
                              "origin_country", "longitude", "latitude", "altitude",
                              "velocity", "true_track", "timestamp")],

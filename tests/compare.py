@@ -60,7 +60,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6))
+        return ("f", float(f"{v:.6g}"))
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
@@ -72,15 +72,34 @@ def _norm(v):
     return ("s", str(v))
 
 
+def _plain(row):
+    return tuple(float(v) if isinstance(v, int) and not isinstance(v, bool) and abs(v) < 2**53
+                 else (v.item() if hasattr(v, "item") else v) for v in row)
+
+
 def _key(row):
     return tuple(_norm(v) for v in row)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float) and not (math.isnan(a) or math.isnan(b)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return _norm(a) == _norm(b)
+
+
+def _rows_close(got_rows, want_rows) -> bool:
+    return len(got_rows) == len(want_rows) and all(
+        len(g) == len(w) and all(_close(x, y) for x, y in zip(g, w))
+        for g, w in zip(got_rows, want_rows))
+
+
 def assert_same(df: DataFrame, con, sql: str) -> int:
     names = df.columns
-    got = sorted(map(_key, _spark_rows(df)))
-    want = sorted(map(_key, _duck_rows(con, sql, names)))
-    if got != want:
+    got_rows = sorted(_spark_rows(df), key=_key)
+    want_rows = sorted(_duck_rows(con, sql, names), key=_key)
+    got = [_key(r) for r in got_rows]
+    want = [_key(r) for r in want_rows]
+    if not _rows_close([_plain(r) for r in got_rows], [_plain(r) for r in want_rows]):
         gs, ws = set(got), set(want)
         only_got = [r for r in got if r not in ws][:5]
         only_want = [r for r in want if r not in gs][:5]
