@@ -41,14 +41,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(list(MESSAGE_ID))
 
 
-def parse_payload(text: Column) -> Column:
-    """UTF-8 JSON text -> struct of the nine typed fields plus `parsable`.
+def raw_payload(text: Column) -> Column:
+    """UTF-8 JSON text -> struct of nine VARIANT fields and the corrupt-record text."""
+    return F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def typed_payload(raw: Column) -> Column:
+    """The raw parse -> struct of the nine typed fields plus `parsable`.
 
     Names match exactly and case-sensitively; unknown keys are ignored; a field of the
     wrong JSON kind is NULL; NaN is kept. A NULL, empty, malformed or non-object
     payload is not parsable and gives nine NULLs.
     """
-    raw = F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     fields = []
     for name in schemas.REPORT_FIELDS:
         v = raw.getField(name)
@@ -63,16 +67,22 @@ def parse_payload(text: Column) -> Column:
     return F.struct(*fields, parsable.alias("parsable"))
 
 
+def parse_payloads(df: DataFrame, text: Column, keep: tuple[str, ...]) -> DataFrame:
+    """Parse each row's payload once: the parse is its own projection and the typed
+    fields are expanded from it by a generator, so neither the optimizer's collapsing of
+    projections nor filters pushed below later projections can repeat the parse."""
+    raw = df.select(*keep, raw_payload(text).alias("_raw"))
+    return raw.select(*keep, F.inline(F.array(typed_payload(F.col("_raw")))))
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Broker rows -> decoded reports with arrival, velocity_kmh, accepted and parsable.
 
-    The payload is parsed once per row (the struct is expanded by a generator, so later
-    filters on its fields do not repeat the parse); `keep` names extra columns to carry.
+    `keep` names extra columns to carry along.
     """
-    parsed = messages.select(
-        "partition", "offset", F.col("timestamp").alias("arrival"), *keep,
-        F.inline(F.array(parse_payload(F.col("value").cast("string")))),
-    )
+    base = messages.withColumn("arrival", F.col("timestamp"))
+    parsed = parse_payloads(base, F.col("value").cast("string"),
+                            ("partition", "offset", "arrival", *keep))
     return parsed.select(*keep,
         *[F.col(c) for c in ("partition", "offset", "arrival", "icao24", "callsign",
                              "origin_country", "longitude", "latitude", "altitude",

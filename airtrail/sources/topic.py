@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail import schemas
-from airtrail.operators.decode import parse_payload
+from airtrail.operators.decode import parse_payloads
 
 
 def write_messages(messages: DataFrame, target: str, order_by: tuple[str, ...] = (),
@@ -31,10 +31,9 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """Messages written by write_messages to a folder, with payload and headers decoded."""
     m = spark.read.parquet(folder)
     headers = F.map_from_entries(F.col("headers"))
-    return m.select(
-        headers["poll_id"].cast("string").cast("bigint").alias("poll_id"),
-        headers["pos"].cast("string").cast("int").alias("pos"),
-        F.inline(F.array(parse_payload(F.col("value").cast("string")))))
+    m = m.select(headers["poll_id"].cast("string").cast("bigint").alias("poll_id"),
+                 headers["pos"].cast("string").cast("int").alias("pos"), "value")
+    return parse_payloads(m, F.col("value").cast("string"), ("poll_id", "pos"))
 
 
 def read_topic_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,
