@@ -3,6 +3,10 @@
 Rows are range-partitioned on the order, sorted within each partition, counted per
 partition, and numbered with each partition's running offset. Only the per-partition
 counts (one row per shuffle partition) are gathered in one place.
+
+The range boundaries come from a sample taken when the shuffle runs, so the tagged rows
+are checkpointed to the shared checkpoint folder: counts and numbers then read the same
+partitioning, and a lost executor cannot re-cut it differently.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtrail.session import default_parallelism
+from airtrail.session import default_parallelism, shared_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -30,6 +34,8 @@ def number_rows(df: DataFrame, order_cols: list[str], start: int | None = None,
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS))
               .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POS_BITS)))
+    shared_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -18,6 +18,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]").appName("airtrail-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", checkpoints)
                .config("spark.driver.memory", "4g")
