@@ -19,9 +19,12 @@ from airtrail.functions import (
 ARRIVAL_ORDER = ("arrival", "partition", "offset")
 MESSAGE_ID = ("partition", "offset")
 
-# Each payload field is parsed as VARIANT so that its JSON kind can be checked;
-# the extra field receives the text of a malformed or non-object payload.
+# Fast path: the payload parsed with its declared types; the extra field receives the
+# text of a payload that did not fit them.
 _CORRUPT = "_corrupt_record"
+_TYPED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REPORT.fields) \
+    + f", {_CORRUPT} string"
+# Strict path: each field parsed as VARIANT so that its JSON kind can be checked.
 _PAYLOAD_SCHEMA = ", ".join(f"{name} variant" for name in schemas.REPORT_FIELDS) + f", {_CORRUPT} string"
 
 DECODED_COLUMNS = ("partition", "offset", "arrival", "icao24", "callsign", "origin_country",
@@ -67,12 +70,41 @@ def typed_payload(raw: Column) -> Column:
     return F.struct(*fields, parsable.alias("parsable"))
 
 
+def _needs_strict(t: Column) -> Column:
+    """Rows where typed parsing may disagree with JSON kinds: a payload that did not fit
+    the types, a NaN or infinite number (sent bare or as text), or a text field holding
+    true, false, an object or an array."""
+    terms = [t.isNull(), t.getField(_CORRUPT).isNotNull()]
+    for name in schemas.REPORT_DOUBLE_FIELDS:
+        v = t.getField(name)
+        terms.append(F.isnan(v) | (F.abs(v) == float("inf")))
+    for name in schemas.REPORT_TEXT_FIELDS:
+        v = t.getField(name)
+        terms.append(v.isin("true", "false") | v.startswith("{") | v.startswith("["))
+    out = F.lit(False)
+    for term in terms:
+        out = out | F.coalesce(term, F.lit(False))
+    return out
+
+
 def parse_payloads(df: DataFrame, text: Column, keep: tuple[str, ...]) -> DataFrame:
-    """Parse each row's payload once: the parse is its own projection and the typed
-    fields are expanded from it by a generator, so neither the optimizer's collapsing of
-    projections nor filters pushed below later projections can repeat the parse."""
-    raw = df.select(*keep, raw_payload(text).alias("_raw"))
-    return raw.select(*keep, F.inline(F.array(typed_payload(F.col("_raw")))))
+    """Parse each row's payload into the nine typed fields plus `parsable`.
+
+    Every row is parsed once with the declared types; only rows where that may differ
+    from JSON kinds (see _needs_strict) are parsed again as VARIANT and typed strictly.
+    Each parse is its own projection and the fields are expanded by a generator, so
+    neither the collapsing of projections nor pushed-down filters repeat a parse.
+    """
+    step = df.select(*keep, text.alias("_text"),
+                     F.from_json(text, _TYPED_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"))
+    slow = _needs_strict(F.col("_t"))
+    step = step.select(*keep, "_t", slow.alias("_slow"),
+                       F.when(slow, raw_payload(F.col("_text"))).alias("_raw"))
+    strict = typed_payload(F.col("_raw"))
+    fields = [F.when(F.col("_slow"), strict.getField(n)).otherwise(F.col("_t").getField(n)).alias(n)
+              for n in schemas.REPORT_FIELDS]
+    parsable = F.when(F.col("_slow"), strict.getField("parsable")).otherwise(F.lit(True))
+    return step.select(*keep, F.inline(F.array(F.struct(*fields, parsable.alias("parsable")))))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

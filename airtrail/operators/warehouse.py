@@ -37,15 +37,38 @@ def last_per_code(reports: DataFrame, fields: list[str], key: str = "icao24") ->
     return reports.groupBy(key).agg(last.alias("_r")).select(key, "_r.*")
 
 
+REPORT_LIVE_FIELDS = ["callsign", "latitude", "longitude", "altitude", "velocity_kmh",
+                      "true_track", "timestamp"]
+
+
+def code_summary(stored: DataFrame) -> DataFrame:
+    """One row per code from a single pass over its stored reports: the first arrival
+    (`first`: arrival position and country), the last arrival (`last`: arrival position
+    and the live fields) and the largest timestamp. Both picks aggregate partially on the
+    map side, so the dimension merge and the live upsert share one scan and one shuffle."""
+    order = arrival_key()
+    first = F.min_by(F.struct(*[F.col(c) for c in (*ARRIVAL_ORDER, "origin_country")]), order)
+    last = F.max_by(F.struct(*[F.col(c) for c in (*ARRIVAL_ORDER, *REPORT_LIVE_FIELDS)]), order)
+    return stored.groupBy("icao24").agg(first.alias("first"), last.alias("last"),
+                                        F.max("timestamp").alias("max_ts"))
+
+
 def code_ids(dim: DataFrame) -> DataFrame:
     """transponder_hex -> aircraft_id; a code held by several ids resolves to the smallest."""
     return (dim.where(F.col("transponder_hex").isNotNull())
             .groupBy("transponder_hex").agg(F.min("aircraft_id").alias("aircraft_id")))
 
 
+def unseen_codes(summary: DataFrame, dim: DataFrame) -> DataFrame:
+    """Codes that equal no existing transponder_hex (exact, case-sensitive), with the
+    arrival position and country of their first stored report."""
+    firsts = summary.select("icao24", "first.*")
+    known = dim.select(F.col("transponder_hex").alias("icao24")).where(F.col("icao24").isNotNull())
+    return firsts.join(known, "icao24", "left_anti")
+
+
 def new_codes(stored: DataFrame, dim: DataFrame) -> DataFrame:
-    """Codes of stored reports that equal no existing transponder_hex (exact, case-sensitive),
-    with their first stored arrival, country and report count."""
+    """Unseen codes with their first stored arrival, country and report count."""
     firsts = (stored.groupBy("icao24").agg(
         F.min_by(F.struct(*[F.col(c) for c in (*ARRIVAL_ORDER, "origin_country")]),
                  arrival_key()).alias("_r"),
@@ -66,12 +89,13 @@ def assign_new_ids(new: DataFrame, first_id: int) -> DataFrame:
     return number_rows(new, list(ARRIVAL_ORDER), start=first_id, out_col="aircraft_id")
 
 
-def merge_dimension(dim: DataFrame, stored: DataFrame,
+def merge_dimension(dim: DataFrame, summary: DataFrame,
                     batch_time: _dt.datetime | Column | None = None) -> DataFrame:
-    """Existing rows unchanged plus one row per unseen code, stamped with batch_time."""
+    """Existing rows unchanged plus one row per unseen code of the summary, stamped with
+    batch_time (the current time when None)."""
     created = batch_time if isinstance(batch_time, Column) else (
         F.lit(batch_time).cast("timestamp_ntz") if batch_time is not None else F.localtimestamp())
-    added = assign_new_ids(new_codes(stored, dim), max_id(dim) + 1)
+    added = assign_new_ids(unseen_codes(summary, dim), max_id(dim) + 1)
     rows = added.select(
         F.col("aircraft_id").cast("bigint"),
         F.col("icao24").alias("transponder_hex"),
@@ -96,15 +120,10 @@ def live_row(prefix: str = "") -> list[Column]:
     ]
 
 
-_REPORT_LIVE_FIELDS = ["callsign", "latitude", "longitude", "altitude", "velocity_kmh",
-                       "true_track", "timestamp"]
-
-
-def live_updates(stored: DataFrame, merged_dim: DataFrame, keep_order: bool = False) -> DataFrame:
+def live_updates(summary: DataFrame, merged_dim: DataFrame, keep_order: bool = False) -> DataFrame:
     """One live row per aircraft id with stored reports, from its last-arrived report."""
-    last = last_per_code(stored, _REPORT_LIVE_FIELDS)
     ids = code_ids(merged_dim).withColumnRenamed("transponder_hex", "icao24")
-    joined = last.join(ids, "icao24")
+    joined = summary.select("icao24", "last.*").join(ids, "icao24")
     cols = [F.col("aircraft_id").alias("aircraft_ref_id"), *live_row()]
     if keep_order:
         cols.append(arrival_key().alias("_arrival"))
@@ -117,9 +136,9 @@ def upsert_live(live: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select(*updates.columns).unionByName(updates)
 
 
-def load_live(live: DataFrame, merged_dim: DataFrame, stored: DataFrame) -> DataFrame:
+def load_live(live: DataFrame, merged_dim: DataFrame, summary: DataFrame) -> DataFrame:
     """The merged live status table."""
-    return upsert_live(live.select(*schemas.LIVE_COLUMNS), live_updates(stored, merged_dim))
+    return upsert_live(live.select(*schemas.LIVE_COLUMNS), live_updates(summary, merged_dim))
 
 
 def live_view(live: DataFrame, dim: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from airtrail.functions import instant_seconds
 from airtrail.operators.decode import ARRIVAL_ORDER, decode_messages, distinct_messages, with_fault
 from airtrail.operators.ranking import number_rows
-from airtrail.operators.warehouse import live_updates, merge_dimension, upsert_live
+from airtrail.operators.warehouse import code_summary, live_updates, merge_dimension, upsert_live
 from airtrail.plans.common import default_batch_time
 from airtrail.operators.decode import stored_reports
-from airtrail.session import new_work_dir
+from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_dim_aircrafts, read_live_status, read_position_messages
 from airtrail.streaming.live_status import final_tables, merge_batch
 from airtrail.streaming.state import BatchStore
@@ -78,7 +78,8 @@ def live_status_drop_batch(spark: SparkSession, data_dir: str, interval_s: int =
     d = with_fault(decoded).withColumn("_batch", batch_no)
     bad = d.where(F.col("reason") == "too_long").select("_batch").distinct()
     kept = d.join(bad, "_batch", "left_anti").drop("_batch", "reason")
-    reports = stored_reports(kept)
+    shared_dir(spark)
+    summary = code_summary(stored_reports(kept)).checkpoint(eager=True)
     when = batch_time or default_batch_time(spark, data_dir)
-    dim = merge_dimension(read_dim_aircrafts(spark, data_dir), reports, when)
-    return upsert_live(read_live_status(spark, data_dir), live_updates(reports, dim))
+    dim = merge_dimension(read_dim_aircrafts(spark, data_dir), summary, when)
+    return upsert_live(read_live_status(spark, data_dir), live_updates(summary, dim))

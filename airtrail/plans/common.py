@@ -7,18 +7,22 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.operators.decode import (
-    MESSAGE_ID, decode_messages, distinct_messages, stored_reports,
-)
+from airtrail.operators.decode import MESSAGE_ID, decode_messages, stored_reports
 from airtrail.sources import read_position_messages
 
 
 def decoded(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """Decoded reports, one per distinct message unless distinct is False."""
-    messages = read_position_messages(spark, data_dir)
-    if distinct:
-        messages = distinct_messages(messages)
-    return decode_messages(messages)
+    """Decoded reports (all columns), one per distinct message unless distinct is False.
+
+    Copies are removed after decoding, so the shuffle carries typed columns rather than
+    raw payload bytes; callers that need fewer columns should use `distinct_decoded`."""
+    d = decode_messages(read_position_messages(spark, data_dir))
+    return d.dropDuplicates(list(MESSAGE_ID)) if distinct else d
+
+
+def distinct_decoded(decoded_rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Project decoded rows to the needed columns, then drop copies of a message."""
+    return decoded_rows.select(*dict.fromkeys([*MESSAGE_ID, *columns])).dropDuplicates(list(MESSAGE_ID))
 
 
 def stored(spark: SparkSession, data_dir: str, columns: list[str] | None = None,

@@ -13,7 +13,7 @@ from airtrail.operators.decode import (
     MESSAGE_ID, arrival_key, decode_messages, distinct_messages, fault_reason, in_box,
 )
 from airtrail.operators.stats import finite, lower_median
-from airtrail.plans.common import decoded, stored
+from airtrail.plans.common import decoded, distinct_decoded, stored
 from airtrail.plans.warehouse import new_aircraft
 from airtrail.sources import read_position_messages
 
@@ -107,35 +107,39 @@ def approx_distinct_aircraft_daily(spark: SparkSession, data_dir: str) -> DataFr
 def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quality of the landed topic by UTC day of broker time: copies, faults by
     first reason, zero positions, stored and late reports."""
-    raw = read_position_messages(spark, data_dir)
-    # One shuffle both removes copies and counts them.
-    messages = raw.groupBy(*MESSAGE_ID).agg(
-        F.first("value").alias("value"), F.first("timestamp").alias("timestamp"),
-        F.count(F.lit(1)).alias("_copies"))
-    d = decode_messages(messages, keep=("_copies",))
+    d = decode_messages(read_position_messages(spark, data_dir))
     d = d.withColumn("reason", fault_reason(d))
     is_stored = F.col("reason").isNull()
     late = (is_stored & F.col("timestamp").isNotNull()
             & (F.unix_micros(F.col("arrival")) - F.col("timestamp") * 1_000_000 > 600_000_000))
-    return (d.groupBy(instant_day(F.col("arrival")).alias("day")).agg(
+    zero = F.col("accepted") & ((F.col("latitude") == 0) | (F.col("longitude") == 0))
+    flags = d.select(*MESSAGE_ID, instant_day(F.col("arrival")).alias("day"), "reason",
+                     F.coalesce(zero, F.lit(False)).alias("_zero"), late.alias("_late"))
+    # One shuffle of narrow flags both removes copies and counts them.
+    messages = flags.groupBy(*MESSAGE_ID).agg(
+        F.first("day").alias("day"), F.first("reason").alias("reason"),
+        F.first("_zero").alias("_zero"), F.first("_late").alias("_late"),
+        F.count(F.lit(1)).alias("_copies"))
+    return (messages.groupBy("day").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.col("reason") == "unparsable").alias("n_unparsable"),
         F.count_if(F.col("reason") == "no_position").alias("n_no_position"),
         F.count_if(F.col("reason") == "no_icao24").alias("n_no_icao24"),
         F.count_if(F.col("reason") == "too_long").alias("n_too_long"),
-        F.count_if(F.col("accepted") & ((F.col("latitude") == 0) | (F.col("longitude") == 0)))
-        .alias("n_zero_position"),
-        F.count_if(is_stored).alias("n_stored"),
-        F.count_if(late).alias("n_late")))
+        F.count_if(F.col("_zero")).alias("n_zero_position"),
+        F.count_if(F.col("reason").isNull()).alias("n_stored"),
+        F.count_if(F.col("_late")).alias("n_late")))
 
 
 def batch_counts(spark: SparkSession, data_dir: str, interval_s: int = 180) -> DataFrame:
     """Reports received (accepted) and stored per micro-batch of broker time."""
-    d = decoded(spark, data_dir)
-    d = d.withColumn("_stored", fault_reason(d).isNull())
+    d = decode_messages(read_position_messages(spark, data_dir))
     start = F.timestamp_seconds(F.floor(instant_seconds(F.col("arrival")) / interval_s) * interval_s)
-    return (d.groupBy(start.alias("batch_start"))
+    flags = d.select(*MESSAGE_ID, start.alias("batch_start"), "accepted",
+                     fault_reason(d).isNull().alias("_stored"))
+    m = flags.dropDuplicates(list(MESSAGE_ID))
+    return (m.groupBy("batch_start")
             .agg(F.count_if(F.col("accepted")).alias("received"),
                  F.count_if(F.col("_stored")).alias("stored"))
             .where(F.col("received") > 0))
@@ -185,9 +189,19 @@ def aircraft_first_seen_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads sent in two or more distinct messages, with the first of them."""
-    m = distinct_messages(read_position_messages(spark, data_dir).select(
-        "partition", "offset", F.col("timestamp").alias("arrival"), "value")).where(F.col("value").isNotNull())
+    """Payloads sent in two or more distinct messages, with the first of them.
+
+    Candidates are found by a 64-bit hash of the payload, so the first shuffle carries
+    only (hash, partition, offset); only the candidates' payloads are then grouped exactly.
+    """
+    raw = read_position_messages(spark, data_dir).where(F.col("value").isNotNull())
+    hashed = raw.select(F.xxhash64("value").alias("_h"), *MESSAGE_ID)
+    candidates = (hashed.dropDuplicates(["_h", *MESSAGE_ID]).groupBy("_h")
+                  .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h"))
+    m = (raw.select(F.xxhash64("value").alias("_h"), "partition", "offset",
+                    F.col("timestamp").alias("arrival"), "value")
+         .join(candidates, "_h", "left_semi").drop("_h")
+         .dropDuplicates(list(MESSAGE_ID)))
     per_value = m.groupBy("value").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min_by(F.struct("partition", "offset"), arrival_key()).alias("_first"))
@@ -200,6 +214,6 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_in_box(spark: SparkSession, data_dir: str, lat_min: float = 45.8, lat_max: float = 47.8,
                    lon_min: float = 5.9, lon_max: float = 10.5) -> DataFrame:
     """Decoded reports inside an inclusive latitude and longitude box."""
-    d = decoded(spark, data_dir)
-    return (d.where(in_box(F.col("latitude"), F.col("longitude"), lat_min, lat_max, lon_min, lon_max))
-            .select("partition", "offset", "icao24", "timestamp", "latitude", "longitude"))
+    d = decoded(spark, data_dir, distinct=False)
+    inside = d.where(in_box(F.col("latitude"), F.col("longitude"), lat_min, lat_max, lon_min, lon_max))
+    return distinct_decoded(inside, ["icao24", "timestamp", "latitude", "longitude"])

@@ -12,9 +12,11 @@ added AS (
   WHERE NOT EXISTS (SELECT 1 FROM dim_aircrafts d WHERE d.transponder_hex = f.icao24)
 ),
 merged_dim AS (
-  SELECT aircraft_id, transponder_hex, origin_country FROM dim_aircrafts
+  SELECT aircraft_id, transponder_hex, origin_country, created_at FROM dim_aircrafts
   UNION ALL
-  SELECT aircraft_id, transponder_hex, origin_country FROM added
+  SELECT aircraft_id, transponder_hex, origin_country,
+         CAST((SELECT max("timestamp") FROM position_messages) AT TIME ZONE 'UTC' AS TIMESTAMP) AS created_at
+  FROM added
 ),
 code_id AS (
   SELECT transponder_hex, min(aircraft_id) AS aircraft_id FROM merged_dim

@@ -21,8 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that splits into fewer tasks than there are cores (a few large,
+    unsplittable files) round-robin before CPU-heavy decoding. A large landing already
+    scans as many splits and is left as it is."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    try:
+        scanned = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(target) if scanned < target else df
+
+
 def read_position_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "position_messages", schemas.TOPIC_MESSAGE)
+    return spread(read_table(spark, data_dir, "position_messages", schemas.TOPIC_MESSAGE))
 
 
 def read_poll_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from airtrail import schemas
 from airtrail.operators.decode import DECODED_COLUMNS, decode_messages, stored_reports, with_fault
-from airtrail.operators.warehouse import live_updates, merge_dimension
-from airtrail.session import new_work_dir
+from airtrail.operators.warehouse import code_summary, live_updates, merge_dimension
+from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_dim_aircrafts, read_live_status
 from airtrail.sources.topic import read_topic_stream
 from airtrail.streaming.state import BatchStore, advance, new_messages
@@ -53,6 +53,8 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
         if not (mode == DROP_BATCH and has_fault):
             reports = stored_reports(decoded)
             if not reports.isEmpty():
+                shared_dir(spark)
+                summary = code_summary(reports).checkpoint(eager=True)
                 if tables is None:
                     dim = initial_dim.select(*schemas.DIM_COLUMNS)
                     live = initial_live.select(*schemas.LIVE_COLUMNS).withColumn(
@@ -61,10 +63,10 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
                     dim = store.read(tables, "dim_aircrafts")
                     live = store.read(tables, "live_status")
                 when = batch_time or fresh.agg(F.max("timestamp").cast("timestamp_ntz")).first()[0]
-                merged_dim = merge_dimension(dim, reports, when)
+                merged_dim = merge_dimension(dim, summary, when)
                 store.write(batch_id, "dim_aircrafts", merged_dim)
                 merged_dim = store.read(batch_id, "dim_aircrafts")
-                updates = live_updates(reports, merged_dim, keep_order=True)
+                updates = live_updates(summary, merged_dim, keep_order=True)
                 store.write(batch_id, "live_status", _upsert_ordered(live, updates))
                 tables = batch_id
             if has_fault:

@@ -23,7 +23,7 @@ from airtrail import schemas
 from airtrail.functions import epoch_day, normalize_callsign
 from airtrail.operators.decode import arrival_key, decode_messages, stored_reports
 from airtrail.operators.history import end_time, session_table, session_uuid, sessionize, thin
-from airtrail.operators.warehouse import code_ids, merge_dimension
+from airtrail.operators.warehouse import code_ids, code_summary, merge_dimension
 from airtrail.session import new_work_dir
 from airtrail.sources import read_dim_aircrafts
 from airtrail.sources.topic import read_topic_stream
@@ -58,7 +58,7 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
         if not reports.isEmpty():
             dim_prev = store.read(tables, "dim_aircrafts") if tables is not None else dim0
             when = fresh.agg(F.max("timestamp").cast("timestamp_ntz")).first()[0] or _dt.datetime(1970, 1, 1)
-            store.write(batch_id, "dim_aircrafts", merge_dimension(dim_prev, reports, when))
+            store.write(batch_id, "dim_aircrafts", merge_dimension(dim_prev, code_summary(reports), when))
             pts = _batch_points(reports)
             pts.withColumn("day", epoch_day(F.col("ts"))).write.mode("overwrite").partitionBy("day") \
                 .parquet(f"{store.root}/points/batch={batch_id}")
