@@ -39,9 +39,20 @@ def arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
+def drop_copies(df: DataFrame, keys: list[str] | tuple[str, ...] = MESSAGE_ID) -> DataFrame:
+    """One row per key. Rows with equal keys are copies of one landing (whole-row equal),
+    so any of them will do. Planned as a grouped `first`, which aggregates partially on the
+    map side before the shuffle."""
+    keys = list(keys)
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.select(*keys).distinct()
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset); copies are whole-row equal, so any copy will do."""
-    return messages.dropDuplicates(list(MESSAGE_ID))
+    """One row per (partition, offset)."""
+    return drop_copies(messages, MESSAGE_ID)
 
 
 def raw_payload(text: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrail.functions import normalize_callsign, variant_double, variant_integer, variant_text
+from airtrail.operators.decode import drop_copies
 
 # Positions of the report's fields in an API state vector.
 SLOT_OF = {"icao24": 0, "callsign": 1, "origin_country": 2, "timestamp": 3,
@@ -23,7 +24,7 @@ PUBLISHED_FIELDS = ("icao24", "callsign", "origin_country", "timestamp", "longit
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """One row per poll_id; rows with equal poll_id are copies of one landing."""
-    return polls.dropDuplicates(["poll_id"])
+    return drop_copies(polls, ["poll_id"])
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:

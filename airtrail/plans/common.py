@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.operators.decode import MESSAGE_ID, decode_messages, stored_reports
+from airtrail.operators.decode import MESSAGE_ID, decode_messages, drop_copies, stored_reports
 from airtrail.sources import read_position_messages
 
 
@@ -17,12 +17,12 @@ def decoded(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFr
     Copies are removed after decoding, so the shuffle carries typed columns rather than
     raw payload bytes; callers that need fewer columns should use `distinct_decoded`."""
     d = decode_messages(read_position_messages(spark, data_dir))
-    return d.dropDuplicates(list(MESSAGE_ID)) if distinct else d
+    return drop_copies(d) if distinct else d
 
 
 def distinct_decoded(decoded_rows: DataFrame, columns: list[str]) -> DataFrame:
     """Project decoded rows to the needed columns, then drop copies of a message."""
-    return decoded_rows.select(*dict.fromkeys([*MESSAGE_ID, *columns])).dropDuplicates(list(MESSAGE_ID))
+    return drop_copies(decoded_rows.select(*dict.fromkeys([*MESSAGE_ID, *columns])))
 
 
 def stored(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
@@ -33,7 +33,7 @@ def stored(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
     reports = stored_reports(decode_messages(read_position_messages(spark, data_dir)))
     if columns is not None:
         reports = reports.select(*dict.fromkeys([*MESSAGE_ID, *columns]))
-    return reports.dropDuplicates(list(MESSAGE_ID)) if distinct else reports
+    return drop_copies(reports) if distinct else reports
 
 
 def default_batch_time(spark: SparkSession, data_dir: str) -> _dt.datetime:

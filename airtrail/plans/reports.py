@@ -10,11 +10,12 @@ from airtrail.functions import (
     normalize_callsign,
 )
 from airtrail.operators.decode import (
-    MESSAGE_ID, arrival_key, decode_messages, distinct_messages, fault_reason, in_box,
+    MESSAGE_ID, arrival_key, decode_messages, drop_copies, fault_reason, in_box,
 )
 from airtrail.operators.stats import finite, lower_median
 from airtrail.plans.common import decoded, distinct_decoded, stored
 from airtrail.plans.warehouse import new_aircraft
+from airtrail.session import shared_dir
 from airtrail.sources import read_position_messages
 
 # Relative standard deviation of the distinct-count sketch; estimates stay well within 5 %.
@@ -138,7 +139,7 @@ def batch_counts(spark: SparkSession, data_dir: str, interval_s: int = 180) -> D
     start = F.timestamp_seconds(F.floor(instant_seconds(F.col("arrival")) / interval_s) * interval_s)
     flags = d.select(*MESSAGE_ID, start.alias("batch_start"), "accepted",
                      fault_reason(d).isNull().alias("_stored"))
-    m = flags.dropDuplicates(list(MESSAGE_ID))
+    m = drop_copies(flags)
     return (m.groupBy("batch_start")
             .agg(F.count_if(F.col("accepted")).alias("received"),
                  F.count_if(F.col("_stored")).alias("stored"))
@@ -172,12 +173,15 @@ def country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_aircraft_by_reports(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k codes with the most stored reports, ties by code; share of all stored reports."""
-    counts = stored(spark, data_dir, ["icao24"]).groupBy("icao24").agg(F.count(F.lit(1)).alias("n_reports"))
+    shared_dir(spark)
+    # One row per code, checkpointed so the total and the top k read it without a rescan.
+    counts = (stored(spark, data_dir, ["icao24"]).groupBy("icao24")
+              .agg(F.count(F.lit(1)).alias("n_reports")).checkpoint(eager=True))
     total = counts.agg(F.sum("n_reports")).first()[0] or 0
-    top = counts.orderBy(F.col("n_reports").desc(), F.col("icao24").asc()).limit(k)
-    w = Window.orderBy(F.col("n_reports").desc(), F.col("icao24").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "icao24", "n_reports",
-                      (F.col("n_reports") / F.lit(float(total) if total else None)).alias("share"))
+    order = [F.col("n_reports").desc(), F.col("icao24").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "icao24",
+                      "n_reports", (F.col("n_reports") / F.lit(float(total) if total else None)).alias("share"))
 
 
 def aircraft_first_seen_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +200,11 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_position_messages(spark, data_dir).where(F.col("value").isNotNull())
     hashed = raw.select(F.xxhash64("value").alias("_h"), *MESSAGE_ID)
-    candidates = (hashed.dropDuplicates(["_h", *MESSAGE_ID]).groupBy("_h")
+    candidates = (drop_copies(hashed, ["_h", *MESSAGE_ID]).groupBy("_h")
                   .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h"))
-    m = (raw.select(F.xxhash64("value").alias("_h"), "partition", "offset",
-                    F.col("timestamp").alias("arrival"), "value")
-         .join(candidates, "_h", "left_semi").drop("_h")
-         .dropDuplicates(list(MESSAGE_ID)))
+    m = drop_copies(raw.select(F.xxhash64("value").alias("_h"), "partition", "offset",
+                               F.col("timestamp").alias("arrival"), "value")
+                    .join(candidates, "_h", "left_semi").drop("_h"))
     per_value = m.groupBy("value").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min_by(F.struct("partition", "offset"), arrival_key()).alias("_first"))

@@ -64,3 +64,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+WAREHOUSE_TABLES = {
+    "dim_aircrafts": schemas.DIM_AIRCRAFTS,
+    "live_status": schemas.LIVE_STATUS,
+    "flight_sessions": schemas.FLIGHT_SESSIONS,
+}
+
+
+def create_tables(spark: SparkSession, warehouse_dir: str) -> None:
+    """Create the three warehouse tables, empty and typed, where they do not exist yet;
+    existing tables are left untouched."""
+    for name, schema in WAREHOUSE_TABLES.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(warehouse_dir, name))

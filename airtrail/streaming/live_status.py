@@ -10,6 +10,7 @@ later arrival, whatever the batch cuts.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from airtrail.sources import read_dim_aircrafts, read_live_status
 from airtrail.sources.topic import read_topic_stream
 from airtrail.streaming.state import BatchStore, advance, new_messages
 
+LOG = logging.getLogger("airtrail.processor")
+
 QUARANTINE = "quarantine"
 DROP_BATCH = "drop_batch"
 
@@ -47,6 +50,10 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
             return
         high_water = advance(info["high_water"], fresh)
         decoded = decode_messages(fresh)
+        counts = with_fault(decoded).agg(
+            F.count_if(F.col("accepted")).alias("received"),
+            F.count_if(F.col("reason").isNull()).alias("stored")).first()
+        LOG.info("batch %s: %s reports received, %s stored", batch_id, counts["received"], counts["stored"])
         tables = info["tables"]
         faulty = with_fault(decoded).where(F.col("reason") == "too_long")
         has_fault = not faulty.isEmpty()
@@ -71,7 +78,8 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
                 tables = batch_id
             if has_fault:
                 store.write(batch_id, "quarantine", faulty.select(*DECODED_COLUMNS, "reason"))
-        store.commit(batch_id, {"tables": tables, "high_water": high_water})
+        store.commit(batch_id, {"tables": tables, "high_water": high_water,
+                                "received": int(counts["received"]), "stored": int(counts["stored"])})
     finally:
         fresh.unpersist()
 

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrail.operators.decode import drop_copies
+
 
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -54,7 +56,7 @@ def new_messages(batch: DataFrame, high_water: dict[str, int]) -> DataFrame:
     partition's highest processed offset is a copy or a replay and is dropped. The state
     is one number per topic partition, broadcast to the tasks.
     """
-    unique = batch.dropDuplicates(["partition", "offset"])
+    unique = drop_copies(batch)
     if not high_water:
         return unique
     spark = batch.sparkSession

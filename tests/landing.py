@@ -14,9 +14,9 @@ def land_in_files(table_path: str, n_files: int, order_by: str = "timestamp",
     """Write the rows of a Parquet table into n_files files cut by `order_by`; file
     modification times rise with the cut so a file stream takes them in order."""
     table = pq.read_table(table_path)
-    table = table.take(pc.sort_indices(table, sort_keys=[(order_by, "ascending"),
-                                                         ("partition", "ascending"),
-                                                         ("offset", "ascending")]))
+    keys = [(order_by, "ascending")] + [(k, "ascending") for k in ("partition", "offset")
+                                        if k in table.column_names and k != order_by]
+    table = table.take(pc.sort_indices(table, sort_keys=keys))
     out = folder or tempfile.mkdtemp(prefix="landed-")
     n = table.num_rows
     paths = []
