@@ -40,14 +40,11 @@ def arrival_key() -> Column:
 
 
 def drop_copies(df: DataFrame, keys: list[str] | tuple[str, ...] = MESSAGE_ID) -> DataFrame:
-    """One row per key. Rows with equal keys are copies of one landing (whole-row equal),
-    so any of them will do. Planned as a grouped `first`, which aggregates partially on the
-    map side before the shuffle."""
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    if not others:
-        return df.select(*keys).distinct()
-    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
+    """One row per key. Rows with equal keys are copies of one landing and equal in every
+    column, so removing whole-row duplicates keeps exactly one row per key. That is a hash
+    aggregation keyed by the row, combined on the map side before the shuffle (a grouped
+    `first` over text columns would need a sort-based aggregation instead)."""
+    return df.distinct()
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
