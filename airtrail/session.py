@@ -32,24 +32,25 @@ def build_session(app_name: str = "airtrail", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
+    """The cluster's shared checkpoint folder (spark.checkpoint.dir, or the folder the
+    context already checkpoints to).
 
-    Only a local session without one gets a fresh folder of its own; a cluster
-    session must name a shared folder, because executors may be lost at any time
-    and a machine-local folder would be lost with them.
+    Only a local session without one gets a fresh folder of its own; a cluster session
+    must name a shared folder, because executors may be lost at any time and a
+    machine-local folder would be lost with them.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="airtrail-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="airtrail-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

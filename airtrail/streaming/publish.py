@@ -53,10 +53,12 @@ def publish_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_d
 
 
 def run_publish_stream(spark: SparkSession, source: str, work_dir: str | None = None,
-                       glob: str | None = "poll_responses.parquet", available_now: bool = True,
+                       glob: str | None = "poll_responses.parquet", available_now: bool = False,
                        interval: str = "180 seconds", kafka_servers: str | None = None,
                        max_files_per_trigger: int | None = None):
-    """Publish from landed responses; with available_now, process what is there and stop."""
+    """Publish from landed responses every `interval` (180 s, the producer's poll period),
+    returning the running query; with available_now, process what has landed, stop, and
+    return the published messages decoded back."""
     wd = work_dir or new_work_dir(spark, "publisher")
     store = BatchStore(spark, f"{wd}/state")
     reader = spark.readStream.schema(schemas.POLL_RESPONSE)
@@ -89,4 +91,4 @@ def read_topic(spark: SparkSession, store: BatchStore) -> DataFrame:
 
 def stream_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages published once every landed response has been processed, decoded back."""
-    return run_publish_stream(spark, data_dir)
+    return run_publish_stream(spark, data_dir, available_now=True)

@@ -24,7 +24,7 @@ from airtrail.functions import epoch_day, normalize_callsign
 from airtrail.operators.decode import arrival_key, decode_messages, stored_reports
 from airtrail.operators.history import end_time, session_table, session_uuid, sessionize, thin
 from airtrail.operators.warehouse import code_ids, code_summary, merge_dimension
-from airtrail.session import new_work_dir
+from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_dim_aircrafts
 from airtrail.sources.topic import read_topic_stream
 from airtrail.streaming.state import BatchStore, advance, new_messages
@@ -46,6 +46,7 @@ def _batch_points(reports: DataFrame) -> DataFrame:
 
 def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_df: DataFrame,
                    dim0: DataFrame, gap_s: int = schemas.SESSION_GAP_S) -> None:
+    shared_dir(spark)
     prev = store.last_committed(before=batch_id)
     info = prev[1] if prev else {"high_water": {}, "as_of": None, "tables": None}
     fresh = new_messages(batch_df, info["high_water"]).cache()
@@ -87,7 +88,7 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
                 latest = (history.groupBy("icao24", "ts").agg(
                     F.max_by(F.struct(*[F.col(c) for c in _POINT_COLS[2:7]]), F.col("_arrival")).alias("_p"))
                     .select("icao24", "ts", "_p.*"))
-                redone = session_table(sessionize(latest))
+                redone = session_table(sessionize(latest.checkpoint(eager=True)))
                 if old is not None:
                     stale = old.join(cut, "icao24").where(F.col("start_ts") >= F.col("_cut")).select("icao24", "start_ts")
                     kept = old.join(stale, ["icao24", "start_ts"], "left_anti")

@@ -41,7 +41,7 @@ def test_decode_stream_restart(spark, sf_dir):
 
 def test_publish_stream_publishes_each_poll_once(spark, odd_dir):
     source, _ = land_in_files(f"{odd_dir}/poll_responses.parquet", 3, order_by="poll_id")
-    got = P.run_publish_stream(spark, source, glob=None, max_files_per_trigger=1)
+    got = P.run_publish_stream(spark, source, glob=None, max_files_per_trigger=1, available_now=True)
     _same(got, I.publishable_reports(spark, odd_dir))
 
 
