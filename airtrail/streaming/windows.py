@@ -47,8 +47,12 @@ def count_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_df:
                  .agg(F.count(F.lit(1)).alias("n"))
                  .withColumn("day", F.to_date(F.col("window_start"))))
         delta.write.mode("overwrite").partitionBy("day").parquet(f"{store.root}/deltas/batch={batch_id}")
-        touched = spark.read.parquet(f"{store.root}/deltas/batch={batch_id}").select("window_start").distinct()
-        all_deltas = _deltas(spark, store, batch_id)
+        mine = spark.read.parquet(f"{store.root}/deltas/batch={batch_id}")
+        touched = mine.select("window_start").distinct()
+        # The days a batch touches are few; listing them lets the re-count read only those
+        # day partitions of the deltas.
+        days = [r["day"] for r in mine.select("day").distinct().collect()]
+        all_deltas = _deltas(spark, store, batch_id).where(F.col("day").isin(days))
         revised = window_counts(all_deltas.join(touched, "window_start", "left_semi"))
         revised.write.mode("overwrite").parquet(f"{store.root}/revisions/batch={batch_id}")
         store.commit(batch_id, {"high_water": advance(high_water, fresh)})

@@ -66,3 +66,29 @@ def test_closed_flights_are_emitted_once(spark, sf_dir):
     assert flights.count() > 0
     assert flights.groupBy("session_uuid").count().where("count > 1").count() == 0
     assert flights.where(F.col("end_time") < F.col("start_time")).count() == 0
+
+
+def test_publish_stream_restart(spark, odd_dir):
+    _, paths = land_in_files(f"{odd_dir}/poll_responses.parquet", 3, order_by="poll_id")
+    source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
+    shutil.copy2(paths[0], source)
+    P.run_publish_stream(spark, source, work_dir=work, glob=None, available_now=True)
+    for p in paths[1:]:
+        shutil.copy2(p, source)
+    # Landing the first file again under a new name must not publish its polls twice.
+    shutil.copy2(paths[0], os.path.join(source, "again.parquet"))
+    os.utime(os.path.join(source, "again.parquet"), (2_000_000, 2_000_000))
+    got = P.run_publish_stream(spark, source, work_dir=work, glob=None, available_now=True)
+    _same(got, I.publishable_reports(spark, odd_dir))
+
+
+def test_window_stream_restart(spark, sf_dir):
+    _, paths = land_in_files(f"{sf_dir}/position_messages.parquet", 3)
+    source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
+    shutil.copy2(paths[0], source)
+    WI.run_window_stream(spark, source, work_dir=work, glob=None)
+    for p in paths[1:]:
+        shutil.copy2(p, source)
+    got = WI.run_window_stream(spark, source, work_dir=work, glob=None)
+    want = WI.run_window_stream(spark, f"{sf_dir}", glob="position_messages.parquet")
+    _same(got, want)
