@@ -146,3 +146,24 @@ def live_view(live: DataFrame, dim: DataFrame) -> DataFrame:
     d = dim.select(F.col("aircraft_id").alias("aircraft_ref_id"), "transponder_hex", "origin_country")
     return live.join(d, "aircraft_ref_id", "left").select(
         "aircraft_ref_id", "transponder_hex", "origin_country", *schemas.LIVE_COLUMNS[1:])
+
+
+def per_second(stored: DataFrame) -> DataFrame:
+    """One row per (code, timestamp) with the first and the last arrival of that second.
+
+    Both the per-code summary and the session points derive from it, so jobs that need
+    both decode the topic once."""
+    order = arrival_key()
+    first = F.min_by(F.struct(*[F.col(c) for c in (*ARRIVAL_ORDER, "origin_country")]), order)
+    last = F.max_by(F.struct(*[F.col(c) for c in (*ARRIVAL_ORDER, *REPORT_LIVE_FIELDS)]), order)
+    return stored.groupBy("icao24", "timestamp").agg(first.alias("first"), last.alias("last"))
+
+
+def summary_from_seconds(seconds: DataFrame) -> DataFrame:
+    """The per-code summary (as code_summary) from per-second rows."""
+    def key(s: str) -> Column:
+        return F.struct(*[F.col(f"{s}.{c}") for c in ARRIVAL_ORDER])
+
+    return seconds.groupBy("icao24").agg(F.min_by("first", key("first")).alias("first"),
+                                         F.max_by("last", key("last")).alias("last"),
+                                         F.max("timestamp").alias("max_ts"))
