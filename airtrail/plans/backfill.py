@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.functions import instant_seconds
-from airtrail.operators.decode import ARRIVAL_ORDER, decode_messages, distinct_messages, with_fault
+from airtrail.operators.decode import (
+    ARRIVAL_ORDER, decode_messages, distinct_messages, stored_reports, with_fault,
+)
 from airtrail.operators.ranking import number_rows
 from airtrail.operators.warehouse import code_summary, live_updates, merge_dimension, upsert_live
 from airtrail.plans.common import default_batch_time
-from airtrail.operators.decode import stored_reports
 from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_dim_aircrafts, read_live_status, read_position_messages
 from airtrail.streaming.live_status import final_tables, merge_batch
