@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,22 +42,25 @@ def backfill(spark: SparkSession, data_dir: str, k: int, work_dir: str | None =
         raise ValueError("k must be at least 1")
     wd = work_dir or new_work_dir(spark, "backfill")
     store = BatchStore(spark, f"{wd}/tables")
-    ranges_path = f"{wd}/ranges"
     done = store.last_committed()
     if done is None:
-        cut_in_ranges(read_position_messages(spark, data_dir), k).write.mode("overwrite") \
+        # Each run that starts from scratch cuts the ranges into a folder of its own.
+        ranges_path = f"{wd}/ranges-{uuid.uuid4().hex[:12]}"
+        cut_in_ranges(read_position_messages(spark, data_dir), k).write.mode("errorifexists") \
             .partitionBy("range_no").parquet(ranges_path)
+    else:
+        ranges_path = done[1]["ranges"]
     dim0 = read_dim_aircrafts(spark, data_dir)
     live0 = read_live_status(spark, data_dir)
     ranges = spark.read.parquet(ranges_path)
     start = 0 if done is None else done[0] + 1
     for r in range(start, k):
         batch = ranges.where(F.col("range_no") == r).drop("range_no")
-        merge_batch(spark, store, r, batch, dim0, live0)
-        if store.last_committed() is None or store.last_committed()[0] != r:
+        if not merge_batch(spark, store, r, batch, dim0, live0, extra={"ranges": ranges_path}):
             # an empty range changes nothing but still counts as finished
             prev = store.last_committed(before=r)
-            store.commit(r, prev[1] if prev else {"tables": None, "high_water": {}})
+            info = prev[1] if prev else {"tables": None, "high_water": {}}
+            store.commit(r, {**info, "ranges": ranges_path})
     return final_tables(spark, store, dim0, live0)
 
 

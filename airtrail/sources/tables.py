@@ -58,8 +58,10 @@ def read_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delete_requests", schemas.DELETE_REQUESTS)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
+    """Write a Parquet table. By default the path must not exist yet: jobs write into
+    fresh folders and never replace what a caller's path already holds."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -27,15 +27,19 @@ def write_messages(messages: DataFrame, target: str, order_by: tuple[str, ...] =
         ordered.write.mode("append").parquet(target)
 
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages written by write_messages to a folder, with payload and headers decoded."""
-    m = spark.read.parquet(folder)
+def decode_published(messages: DataFrame) -> DataFrame:
+    """Published key/value/headers rows with payload and headers decoded."""
     headers = F.map_from_entries(F.col("headers"))
-    m = m.select(headers["poll_id"].cast("string").cast("bigint").alias("poll_id"),
-                 headers["pos"].cast("string").cast("int").alias("pos"), "value")
+    m = messages.select(headers["poll_id"].cast("string").cast("bigint").alias("poll_id"),
+                        headers["pos"].cast("string").cast("int").alias("pos"), "value")
     return parse_payloads(m, F.col("value").cast("string"), ("poll_id", "pos"))
 
 
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages written by write_messages to a folder, decoded."""
+    return decode_published(spark.read.parquet(folder))
+
+
 def read_topic_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,
                       topic: str = "positions_raw", starting_offsets: str = "earliest",
                       max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:

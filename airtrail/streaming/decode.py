@@ -7,9 +7,7 @@ folder, so the table neither loses nor repeats a message.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtrail.operators.decode import DECODED_COLUMNS, decode_messages
 from airtrail.session import new_work_dir
@@ -24,8 +22,7 @@ def decode_batch(store: BatchStore, batch_id: int, batch_df: DataFrame) -> None:
     try:
         if fresh.isEmpty():
             return
-        decode_messages(fresh).select(*DECODED_COLUMNS).write.mode("overwrite").parquet(
-            f"{store.root}/reports/batch={batch_id}")
+        store.write(batch_id, "reports", decode_messages(fresh).select(*DECODED_COLUMNS))
         store.commit(batch_id, {"high_water": advance(high_water, fresh)})
     finally:
         fresh.unpersist()
@@ -33,14 +30,10 @@ def decode_batch(store: BatchStore, batch_id: int, batch_df: DataFrame) -> None:
 
 def read_decoded(spark: SparkSession, store: BatchStore) -> DataFrame:
     """The decoded table: committed batches only."""
-    last = store.last_committed()
-    try:
-        table = spark.read.parquet(f"{store.root}/reports")
-    except AnalysisException:
+    rows = store.committed_rows("reports")
+    if rows is None:
         return spark.createDataFrame([], _empty_schema(spark))
-    if last is not None:
-        table = table.where(F.col("batch") <= last[0])
-    return table.select(*DECODED_COLUMNS)
+    return rows.select(*DECODED_COLUMNS)
 
 
 def _empty_schema(spark: SparkSession):

@@ -40,14 +40,16 @@ def _upsert_ordered(live: DataFrame, updates: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages: DataFrame,
                 initial_dim: DataFrame, initial_live: DataFrame, mode: str = QUARANTINE,
-                batch_time: _dt.datetime | None = None) -> None:
-    """Merge one batch of landed messages into the versioned dimension and live tables."""
+                batch_time: _dt.datetime | None = None, extra: dict | None = None) -> bool:
+    """Merge one batch of landed messages into the versioned dimension and live tables.
+
+    Returns False for an empty batch, which changes nothing and commits nothing."""
     prev = store.last_committed(before=batch_id)
     info = prev[1] if prev else {"tables": None, "high_water": {}}
     fresh = new_messages(messages, info["high_water"]).cache()
     try:
         if fresh.isEmpty():
-            return
+            return False
         high_water = advance(info["high_water"], fresh)
         decoded = decode_messages(fresh)
         counts = with_fault(decoded).agg(
@@ -70,16 +72,16 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
                     dim = store.read(tables, "dim_aircrafts")
                     live = store.read(tables, "live_status")
                 when = batch_time or fresh.agg(F.max("timestamp").cast("timestamp_ntz")).first()[0]
-                merged_dim = merge_dimension(dim, summary, when)
-                store.write(batch_id, "dim_aircrafts", merged_dim)
-                merged_dim = store.read(batch_id, "dim_aircrafts")
+                store.write(batch_id, "dim_aircrafts", merge_dimension(dim, summary, when))
+                merged_dim = store.read(store.ref(batch_id), "dim_aircrafts")
                 updates = live_updates(summary, merged_dim, keep_order=True)
                 store.write(batch_id, "live_status", _upsert_ordered(live, updates))
-                tables = batch_id
+                tables = store.ref(batch_id)
             if has_fault:
                 store.write(batch_id, "quarantine", faulty.select(*DECODED_COLUMNS, "reason"))
-        store.commit(batch_id, {"tables": tables, "high_water": high_water,
+        store.commit(batch_id, {**(extra or {}), "tables": tables, "high_water": high_water,
                                 "received": int(counts["received"]), "stored": int(counts["stored"])})
+        return True
     finally:
         fresh.unpersist()
 
@@ -90,9 +92,9 @@ def final_tables(spark: SparkSession, store: BatchStore, initial_dim: DataFrame,
     last = store.last_committed()
     if last is None or last[1]["tables"] is None:
         return initial_dim.select(*schemas.DIM_COLUMNS), initial_live.select(*schemas.LIVE_COLUMNS)
-    v = last[1]["tables"]
-    return (store.read(v, "dim_aircrafts").select(*schemas.DIM_COLUMNS),
-            store.read(v, "live_status").select(*schemas.LIVE_COLUMNS))
+    ref = last[1]["tables"]
+    return (store.read(ref, "dim_aircrafts").select(*schemas.DIM_COLUMNS),
+            store.read(ref, "live_status").select(*schemas.LIVE_COLUMNS))
 
 
 def start_live_status_stream(spark: SparkSession, source: str, data_dir: str, work_dir: str,

@@ -7,7 +7,6 @@ replayed batch rewrites its folder, so no poll is lost or published twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,36 +16,24 @@ from airtrail.operators.ingest import (
 )
 from airtrail.plans.ingest import REPORT_COLUMNS
 from airtrail.session import new_work_dir
-from airtrail.sources.topic import read_published, write_messages
+from airtrail.sources.topic import decode_published, write_messages
 from airtrail.streaming.state import BatchStore
 
 
-def _published_polls(spark: SparkSession, store: BatchStore, before: int) -> DataFrame | None:
-    try:
-        polls = spark.read.parquet(f"{store.root}/polls")
-    except AnalysisException:
-        return None
-    return polls.where(F.col("batch") < before).select("poll_id")
-
-
 def publish_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_df: DataFrame,
                   kafka_servers: str | None = None) -> None:
     polls = distinct_polls(batch_df)
-    done = _published_polls(spark, store, batch_id)
+    done = store.committed_rows("polls", before=batch_id)
     if done is not None:
-        polls = polls.join(done, "poll_id", "left_anti")
+        polls = polls.join(done.select("poll_id"), "poll_id", "left_anti")
     polls = polls.cache()
     try:
         if polls.isEmpty():
             return
         rows = published(explode_states(parse_polls(polls))).select("poll_id", "pos", *REPORT_COLUMNS)
-        topic = f"{store.root}/topic/batch={batch_id}"
-        if kafka_servers is None:
-            # a replay rewrites the batch's folder instead of appending to it
-            spark.createDataFrame([], "key binary, value binary, headers array<struct<key:string,value:binary>>") \
-                .write.mode("overwrite").parquet(topic)
-        write_messages(encode_messages(rows), topic, order_by=("poll_id", "pos"), kafka_servers=kafka_servers)
-        polls.select("poll_id").write.mode("overwrite").parquet(f"{store.root}/polls/batch={batch_id}")
+        write_messages(encode_messages(rows), store.path(batch_id, "topic"), order_by=("poll_id", "pos"),
+                       kafka_servers=kafka_servers)
+        store.write(batch_id, "polls", polls.select("poll_id"))
         store.commit(batch_id, {})
     finally:
         polls.unpersist()
@@ -80,13 +67,11 @@ def run_publish_stream(spark: SparkSession, source: str, work_dir: str | None =
 
 def read_topic(spark: SparkSession, store: BatchStore) -> DataFrame:
     """Published messages of committed batches, decoded back."""
-    last = store.last_committed()
-    if last is None:
+    rows = store.committed_rows("topic")
+    if rows is None:
         return spark.createDataFrame([], "poll_id bigint, pos int").select(
             "poll_id", "pos", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields])
-    folders = f"{store.root}/topic"
-    decoded = read_published(spark, folders)
-    return decoded.select("poll_id", "pos", *REPORT_COLUMNS)
+    return decode_published(rows).select("poll_id", "pos", *REPORT_COLUMNS)
 
 
 def stream_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,17 +61,15 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
             when = fresh.agg(F.max("timestamp").cast("timestamp_ntz")).first()[0] or _dt.datetime(1970, 1, 1)
             store.write(batch_id, "dim_aircrafts", merge_dimension(dim_prev, code_summary(reports), when))
             pts = _batch_points(reports)
-            pts.withColumn("day", epoch_day(F.col("ts"))).write.mode("overwrite").partitionBy("day") \
-                .parquet(f"{store.root}/points/batch={batch_id}")
-            pts = spark.read.parquet(f"{store.root}/points/batch={batch_id}")
+            mine = store.write(batch_id, "points", pts.withColumn("day", epoch_day(F.col("ts"))),
+                               partition_by=["day"])
+            pts = spark.read.parquet(mine)
             newest = pts.agg(F.max("ts")).first()[0]
             if newest is not None:
                 as_of = newest if as_of is None else max(as_of, int(newest))
                 touched = pts.groupBy("icao24").agg(F.min("ts").alias("_m"))
-                if tables is not None and _has(store, tables, "sessions"):
-                    old = store.read(tables, "sessions")
-                else:
-                    old = None
+                old = store.read(tables, "sessions") if tables is not None and _has(store, tables, "sessions") \
+                    else None
                 if old is not None:
                     reach = (old.join(touched, "icao24").where(F.col("last_ts") >= F.col("_m") - gap_s)
                              .groupBy("icao24").agg(F.min("start_ts").alias("_s")))
@@ -81,10 +79,13 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
                     cut = touched.select("icao24", F.col("_m").alias("_cut"))
                 cut = cut.cache()
                 lowest = cut.agg(F.min("_cut")).first()[0]
-                history = (spark.read.parquet(f"{store.root}/points")
-                           .where((F.col("batch") <= batch_id) & (F.col("day") >= F.date_from_unix_date(
-                               F.lit(int(lowest) // 86400 - 1))))
-                           .join(cut, "icao24").where(F.col("ts") >= F.col("_cut")))
+                first_day = F.date_from_unix_date(F.lit(int(lowest) // 86400 - 1))
+                history = pts.select(*_POINT_COLS)
+                earlier = store.committed_rows("points", before=batch_id)
+                if earlier is not None:
+                    history = history.unionByName(
+                        earlier.where(F.col("day") >= first_day).select(*_POINT_COLS))
+                history = history.join(cut, "icao24").where(F.col("ts") >= F.col("_cut"))
                 latest = (history.groupBy("icao24", "ts").agg(
                     F.max_by(F.struct(*[F.col(c) for c in _POINT_COLS[2:7]]), F.col("_arrival")).alias("_p"))
                     .select("icao24", "ts", "_p.*"))
@@ -97,9 +98,9 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
                     merged = redone
                 store.write(batch_id, "sessions", merged)
                 cut.unpersist()
-            else:
-                store.write(batch_id, "sessions", store.read(tables, "sessions")) if tables is not None else None
-            tables = batch_id
+            elif tables is not None and _has(store, tables, "sessions"):
+                store.write(batch_id, "sessions", store.read(tables, "sessions"))
+            tables = store.ref(batch_id)
         store.commit(batch_id, {"high_water": advance(info["high_water"], fresh), "as_of": as_of,
                                 "tables": tables})
         reports.unpersist()
@@ -107,9 +108,9 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
         fresh.unpersist()
 
 
-def _has(store: BatchStore, version: int, name: str) -> bool:
+def _has(store: BatchStore, ref: dict, name: str) -> bool:
     try:
-        store.read(version, name).schema
+        store.read(ref, name).schema
         return True
     except AnalysisException:
         return False

@@ -1,14 +1,15 @@
 """Versioned job state under one folder, for exactly-once effects of micro-batches.
 
-Each micro-batch writes its tables into a folder named after its batch id and then a
-small commit record; readers take the newest committed batch before their own. A batch
-replayed after a failure rewrites the same folder and commit, so it takes effect once,
-and a batch that fails half-way leaves no commit behind.
+Every attempt at a micro-batch writes its tables into folders of its own
+(`<name>/batch=<id>/attempt=<unique>`) and then a commit record naming that attempt.
+Readers take committed attempts only, so a batch that fails half-way leaves nothing
+visible, a replayed batch takes effect once, and nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,38 +17,78 @@ from pyspark.sql import functions as F
 
 from airtrail.operators.decode import drop_copies
 
+_COMMITS = "_commits"
+
 
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[int, str] = {}
+
+    def attempt(self, batch_id: int) -> str:
+        """This run's attempt at a batch (a letter first, so it always reads back as text)."""
+        return self._attempts.setdefault(batch_id, "a" + uuid.uuid4().hex)
+
+    def ref(self, batch_id: int) -> dict:
+        return {"batch": batch_id, "attempt": self.attempt(batch_id)}
 
     def path(self, batch_id: int, name: str) -> str:
-        return f"{self.root}/batch={batch_id}/{name}"
+        return f"{self.root}/{name}/batch={batch_id}/attempt={self.attempt(batch_id)}"
 
-    def read(self, batch_id: int, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(batch_id, name))
+    def write(self, batch_id: int, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        path = self.path(batch_id, name)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
 
-    def write(self, batch_id: int, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(batch_id, name))
+    def read(self, ref: dict, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/batch={ref['batch']}/attempt={ref['attempt']}")
 
     def commit(self, batch_id: int, info: dict) -> None:
-        record = self.spark.createDataFrame([(json.dumps(info, sort_keys=True),)], "info string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/batch={batch_id}")
+        record = dict(info, attempt=self.attempt(batch_id))
+        row = self.spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "info string")
+        row.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/{_COMMITS}/batch={batch_id}/attempt={self.attempt(batch_id)}")
 
-    def last_committed(self, before: int | None = None) -> tuple[int, dict] | None:
-        """Newest committed batch id below `before` (any if None) and its record."""
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.schema("info string, batch long").json(f"{self.root}/_commits")
+            return self.spark.read.schema("info string, batch long, attempt string").json(
+                f"{self.root}/{_COMMITS}")
         except AnalysisException:
             return None
+
+    def last_committed(self, before: int | None = None) -> tuple[int, dict] | None:
+        """Newest committed batch id below `before` (any if None) and its record."""
+        commits = self._commits()
+        if commits is None:
+            return None
         if before is not None:
             commits = commits.where(F.col("batch") < before)
-        row = commits.orderBy(F.col("batch").desc()).select("batch", "info").first()
+        row = commits.orderBy(F.col("batch").desc(), F.col("attempt")).select("batch", "info").first()
         if row is None:
             return None
         return int(row["batch"]), json.loads(row["info"])
 
+    def committed_rows(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Rows of every committed attempt of `name` (with batch and attempt columns)."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
+        done = commits.select("batch", "attempt")
+        if before is not None:
+            done = done.where(F.col("batch") < before)
+            rows = rows.where(F.col("batch") < before)
+        # One row per committed batch; a replay's second commit adds nothing new.
+        first = done.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        return rows.join(first, ["batch", "attempt"], "left_semi")
+
 
 def new_messages(batch: DataFrame, high_water: dict[str, int]) -> DataFrame:
     """Messages of a micro-batch not yet processed, without copies.

@@ -8,7 +8,6 @@ per-partition offset high-water mark.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +19,8 @@ from airtrail.streaming.state import BatchStore, advance, new_messages
 WINDOW_S = 600
 
 
-def _deltas(spark: SparkSession, store: BatchStore, upto: int) -> DataFrame | None:
-    try:
-        d = spark.read.parquet(f"{store.root}/deltas")
-    except AnalysisException:
-        return None
-    return d.where(F.col("batch") <= upto)
+def _deltas(store: BatchStore, before: int | None = None) -> DataFrame | None:
+    return store.committed_rows("deltas", before=before)
 
 
 def window_counts(deltas: DataFrame) -> DataFrame:
@@ -46,15 +41,19 @@ def count_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_df:
         delta = (reports.groupBy(F.timestamp_seconds(start).alias("window_start"), "icao24")
                  .agg(F.count(F.lit(1)).alias("n"))
                  .withColumn("day", F.to_date(F.col("window_start"))))
-        delta.write.mode("overwrite").partitionBy("day").parquet(f"{store.root}/deltas/batch={batch_id}")
-        mine = spark.read.parquet(f"{store.root}/deltas/batch={batch_id}")
+        path = store.write(batch_id, "deltas", delta, partition_by=["day"])
+        mine = spark.read.parquet(path)
         touched = mine.select("window_start").distinct()
         # The days a batch touches are few; listing them lets the re-count read only those
-        # day partitions of the deltas.
+        # day partitions of the earlier deltas.
         days = [r["day"] for r in mine.select("day").distinct().collect()]
-        all_deltas = _deltas(spark, store, batch_id).where(F.col("day").isin(days))
-        revised = window_counts(all_deltas.join(touched, "window_start", "left_semi"))
-        revised.write.mode("overwrite").parquet(f"{store.root}/revisions/batch={batch_id}")
+        earlier = _deltas(store, before=batch_id)
+        current = mine.select("window_start", "icao24", "n")
+        if earlier is not None:
+            current = current.unionByName(earlier.where(F.col("day").isin(days))
+                                          .select("window_start", "icao24", "n"))
+        revised = window_counts(current.join(touched, "window_start", "left_semi"))
+        store.write(batch_id, "revisions", revised)
         store.commit(batch_id, {"high_water": advance(high_water, fresh)})
     finally:
         fresh.unpersist()
@@ -78,7 +77,7 @@ def run_window_stream(spark: SparkSession, source: str, work_dir: str | None = N
     last = store.last_committed()
     if last is None:
         return spark.createDataFrame([], "window_start timestamp, n_aircraft bigint, n_reports bigint")
-    return window_counts(_deltas(spark, store, last[0]))
+    return window_counts(_deltas(store))
 
 
 def stream_active_aircraft_windows(spark: SparkSession, data_dir: str) -> DataFrame:
