@@ -148,3 +148,20 @@ def test_delete_rules(spark, sf_dir):
     assert [tuple(r) for r in Q.restrict_delete(spark, d).collect()] == [(2, 1, 1)]
     outcomes = {r["request_id"]: r["outcome"] for r in Q.delete_request_outcomes(spark, d).collect()}
     assert outcomes == {1: "deleted", 2: "repeat", 3: "refused", 4: "no_id", 5: "unknown"}
+
+
+def test_create_tables_only_where_missing(spark, tmp_path):
+    from airtrail import schemas
+    from airtrail.sources.tables import create_tables
+
+    folder = str(tmp_path)
+    create_tables(spark, folder)
+    for name, schema in (("dim_aircrafts", schemas.DIM_AIRCRAFTS), ("live_status", schemas.LIVE_STATUS),
+                         ("flight_sessions", schemas.FLIGHT_SESSIONS)):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        assert table.count() == 0 and [f.name for f in table.schema.fields] == schema.fieldNames()
+    # A table that already holds rows is left as it is.
+    spark.createDataFrame([(1, "x", 1.0, 2.0, None, None, None, 5)], schemas.LIVE_STATUS) \
+        .write.mode("append").parquet(f"{folder}/live_status.parquet")
+    create_tables(spark, folder)
+    assert spark.read.parquet(f"{folder}/live_status.parquet").count() == 1
