@@ -26,3 +26,10 @@ def read_table(spark, sf_dir: str, name: str) -> DataFrame:
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id written as text, modulo modulus: the split into training and held-out rows."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % modulus, F.lit(-1))
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int = 32 << 20) -> DataFrame:
+    """Mark df for broadcasting if its measured size is below the limit; beyond it the planner
+    joins by a shuffle. df should be a stored table, since measuring reads it."""
+    used = df.agg(F.sum(F.length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0
+    return F.broadcast(df) if used <= limit_bytes else df
