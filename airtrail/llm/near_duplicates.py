@@ -177,7 +177,8 @@ def _remaining_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
                     miss_probability: float = 1e-4, star_rounds: int = 3) -> DataFrame:
-    """One row per document: id, n_shingles, component_id (smallest id in its group) and kept.
+    """One row per document: id, n_shingles, component_id (smallest id in its group), kept, and
+    row_key (xxhash64 of id and text, to find the row again where ids repeat).
 
     kept marks the document whose id names the group. Null and wordless texts have no
     shingles and are groups of their own; documents of fewer than five words have their
@@ -217,8 +218,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = groups.join(names, "component").select("node", "component_id")
     return (signed.join(named, "node", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "row_key")
+            .select(id_col, "n_shingles", "component_id", F.col(id_col).eqNullSafe(F.col("component_id")).alias("kept"), "row_key"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -68,6 +68,12 @@ def outside(text: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+@F.arrow_udf(T.StringType())
+def whole_characters(rest: pa.Array) -> pa.Array:
+    """Bytes as text; what is left of a character that was cut in two is dropped."""
+    return pa.array([r.as_py().decode("utf-8", "ignore") for r in rest], pa.string())
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     span = 1
     while span * 2 <= width:

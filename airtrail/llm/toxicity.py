@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm.bytehash import LOWER, Block, prefix_hashes, span_hashes, text_blocks, word_spans
+from airtrail.llm.bytehash import LOWER, Block, mix, prefix_hashes, span_hashes, text_blocks, word_spans
 from airtrail.llm.tables import id_remainder, read_table
 
 MAX_TRAINING_ROWS = 12_000
 HASH_BITS = 20
+STEMS = (4, 5, 6)
 
 TERM_BYTES = np.zeros(256, bool)  # digits, letters and everything beyond ASCII
 TERM_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -42,19 +43,26 @@ class Machine(NamedTuple):
 
 
 def block_terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (document number, hashed term) pairs of a block."""
+    """Distinct (document number, hashed term) pairs of a block; the terms are its words and,
+    so that inflected forms count together, the first 4, 5 and 6 bytes of longer words."""
     starts, ends, first = word_spans(block, TERM_BYTES)
-    term = (span_hashes(prefix_hashes(block.data, LOWER), starts, ends) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-    pair = np.unique((np.repeat(np.arange(block.rows), np.diff(first)) << HASH_BITS) + term)
+    owner = np.repeat(np.arange(block.rows), np.diff(first)) << HASH_BITS
+    sums, pairs = prefix_hashes(block.data, LOWER), []
+    for length in (0, *STEMS):
+        longer = np.flatnonzero(ends - starts > length)
+        a = starts[longer]
+        term = span_hashes(sums, a, a + length if length else ends) + np.uint64(length << 56)
+        pairs.append(np.unique(owner[longer] + (mix(term) >> np.uint64(64 - HASH_BITS)).astype(np.int64)))
+    pair = np.unique(np.concatenate(pairs))
     return pair >> HASH_BITS, pair & ((1 << HASH_BITS) - 1)
 
 
 def fit_machine(doc: np.ndarray, term: np.ndarray, y: np.ndarray, max_terms: int = 1024, n_factors: int = 4,
-                steps: int = 250, rate: float = 0.05, decay: float = 1e-4) -> Machine:
+                steps: int = 400, rate: float = 0.05, decay: float = 1e-5, weight_of_ones: float = 4.0) -> Machine:
     """Fit to documents with labels y (0 or 1) and distinct (doc, hashed term) pairs.
 
     Only the max_terms terms whose documents differ most from the others in their labels are
-    kept. Without rows or with one label, the base rate is the score of every document.
+    kept. Label 1 weighs more, so that a single telling term is enough. Without rows or with one label, the base rate is the score of every document.
     """
     n, size = len(y), 1 << HASH_BITS
     share = (y.sum() + 1) / (n + 2)
@@ -74,11 +82,12 @@ def fit_machine(doc: np.ndarray, term: np.ndarray, y: np.ndarray, max_terms: int
     random = np.random.default_rng(7)
     state = [np.array([bias]), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), n_factors))]
     mean, square = [np.zeros_like(s) for s in state], [np.zeros_like(s) for s in state]
+    importance = np.where(y > 0, weight_of_ones, 1.0) / n
     for step in range(1, steps + 1):
         b, w, v = state
         mixed = x @ v.astype(np.float32)
         total = b + x @ w.astype(np.float32) + 0.5 * ((mixed ** 2).sum(1) - x @ (v ** 2).sum(1).astype(np.float32))
-        error = ((1 / (1 + np.exp(-np.clip(total, -30, 30))) - y) / n).astype(np.float32)
+        error = (importance * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - y)).astype(np.float32)
         slope = x.T @ error
         gradients = [error.sum(keepdims=True), slope + decay * w, x.T @ (error[:, None] * mixed) - v * slope[:, None] + decay * v]
         for k, g in enumerate(gradients):
