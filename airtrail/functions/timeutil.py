@@ -4,19 +4,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Epoch seconds of the years 1 to 9999, which dates and timestamps can hold.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def has_time(epoch_s: Column) -> Column:
+    """epoch_s is present and lies in the years 1 to 9999; a time in a wrong unit does not."""
+    return F.coalesce(epoch_s.between(FIRST_SECOND, LAST_SECOND), F.lit(False))
+
+
 def epoch_to_timestamp(epoch_s: Column) -> Column:
-    """Epoch seconds to a TIMESTAMP instant."""
-    return F.timestamp_seconds(epoch_s)
+    """Epoch seconds to a TIMESTAMP instant; NULL outside the years 1 to 9999, as below."""
+    return F.timestamp_seconds(F.when(has_time(epoch_s), epoch_s))
 
 
 def epoch_hour(epoch_s: Column) -> Column:
     """Start of the UTC hour holding epoch_s, as a TIMESTAMP."""
-    return F.timestamp_seconds(F.floor(epoch_s / 3600) * 3600)
+    return epoch_to_timestamp(F.floor(epoch_s / 3600) * 3600)
 
 
 def epoch_day(epoch_s: Column) -> Column:
     """UTC calendar date of epoch_s."""
-    return F.date_from_unix_date(F.floor(epoch_s / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.when(has_time(epoch_s), epoch_s) / 86400).cast("int"))
 
 
 def epoch_hour_of_day(epoch_s: Column) -> Column:

@@ -18,10 +18,12 @@ from airtrail.functions import (
 
 ARRIVAL_ORDER = ("arrival", "partition", "offset")
 MESSAGE_ID = ("partition", "offset")
+JSON_SPACE = " \t\r\n"
 
 # Fast path: the payload parsed with its declared types; the extra field receives the
 # text of a payload that did not fit them.
 _CORRUPT = "_corrupt_record"
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 _TYPED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REPORT.fields) \
     + f", {_CORRUPT} string"
 # Strict path: each field parsed as VARIANT so that its JSON kind can be checked.
@@ -52,9 +54,20 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return drop_copies(messages, MESSAGE_ID)
 
 
+def single_value(text: Column) -> Column:
+    """The text's one JSON object or other value ending in a brace, as VARIANT; NULL for invalid
+    JSON and for anything before or after it."""
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(elements) == 1) & F.rtrim(text, F.lit(JSON_SPACE)).endswith("}"), F.get(elements, F.lit(0)))
+
+
+def is_single_object(text: Column) -> Column:
+    return single_value(text).isNotNull()
+
+
 def raw_payload(text: Column) -> Column:
     """UTF-8 JSON text -> struct of nine VARIANT fields and the corrupt-record text."""
-    return F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(text, _PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
 def typed_payload(raw: Column) -> Column:
@@ -78,11 +91,12 @@ def typed_payload(raw: Column) -> Column:
     return F.struct(*fields, parsable.alias("parsable"))
 
 
-def _needs_strict(t: Column) -> Column:
+def _needs_strict(t: Column, text: Column) -> Column:
     """Rows where typed parsing may disagree with JSON kinds: a payload that did not fit
-    the types, a NaN or infinite number (sent bare or as text), or a text field holding
-    true, false, an object or an array."""
-    terms = [t.isNull(), t.getField(_CORRUPT).isNotNull()]
+    the types, a NaN or infinite number (sent bare or as text), a text field holding
+    true, false, an object or an array, or a brace before the end, after which the parser
+    would ignore the rest."""
+    terms = [t.isNull(), t.getField(_CORRUPT).isNotNull(), F.locate("}", text) != F.length(F.rtrim(text, F.lit(JSON_SPACE)))]
     for name in schemas.REPORT_DOUBLE_FIELDS:
         v = t.getField(name)
         terms.append(F.isnan(v) | (F.abs(v) == float("inf")))
@@ -95,6 +109,14 @@ def _needs_strict(t: Column) -> Column:
     return out
 
 
+def _ends_once(text: Column) -> Column:
+    """Nothing follows the first JSON value: either the text has no brace before its end, or
+    read as the only element of an array it is one element and ends in a brace. Bare NaN and
+    infinities, which only the payload parser takes, are written as null for this test."""
+    plain = F.regexp_replace(text, r":\s*[+-]?(NaN|INF|Infinity)\s*(?=[,}])", ":null")
+    return (F.locate("}", text) == F.length(F.rtrim(text, F.lit(JSON_SPACE)))) | is_single_object(plain)
+
+
 def parse_payloads(df: DataFrame, text: Column, keep: tuple[str, ...]) -> DataFrame:
     """Parse each row's payload into the nine typed fields plus `parsable`.
 
@@ -104,14 +126,15 @@ def parse_payloads(df: DataFrame, text: Column, keep: tuple[str, ...]) -> DataFr
     neither the collapsing of projections nor pushed-down filters repeat a parse.
     """
     step = df.select(*keep, text.alias("_text"),
-                     F.from_json(text, _TYPED_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_t"))
-    slow = _needs_strict(F.col("_t"))
+                     F.from_json(text, _TYPED_SCHEMA, _JSON_OPTIONS).alias("_t"))
+    slow = _needs_strict(F.col("_t"), F.col("_text"))
     step = step.select(*keep, "_t", slow.alias("_slow"),
-                       F.when(slow, raw_payload(F.col("_text"))).alias("_raw"))
+                       F.when(slow & F.coalesce(_ends_once(F.col("_text")), F.lit(False)),
+                              raw_payload(F.col("_text"))).alias("_raw"))
     strict = typed_payload(F.col("_raw"))
     fields = [F.when(F.col("_slow"), strict.getField(n)).otherwise(F.col("_t").getField(n)).alias(n)
               for n in schemas.REPORT_FIELDS]
-    parsable = F.when(F.col("_slow"), strict.getField("parsable")).otherwise(F.lit(True))
+    parsable = F.when(F.col("_slow"), F.coalesce(strict.getField("parsable"), F.lit(False))).otherwise(F.lit(True))
     return step.select(*keep, F.inline(F.array(F.struct(*fields, parsable.alias("parsable")))))
 
 

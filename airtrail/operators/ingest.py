@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrail.functions import normalize_callsign, variant_double, variant_integer, variant_text
-from airtrail.operators.decode import drop_copies
+from airtrail.operators.decode import drop_copies, single_value
 
 # Positions of the report's fields in an API state vector.
 SLOT_OF = {"icao24": 0, "callsign": 1, "origin_country": 2, "timestamp": 3,
@@ -31,9 +31,10 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     """Add the poll's outcome and its states array (array<variant>).
 
     outcome: 'status' (no HTTP 200), 'body' (200 but NULL, invalid JSON or not an object),
-    'no_states' (object without a non-empty states array), or 'ok'.
+    'no_states' (object without a non-empty states array), or 'ok'. states_not_array marks
+    'no_states' polls whose states are present but no array.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = single_value(F.col("body"))
     parsed = polls.withColumn("_v", v)
     is_object = F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull()
     states = F.try_variant_get(F.col("_v"), "$.states", "array<variant>")
@@ -42,7 +43,10 @@ def parse_polls(polls: DataFrame) -> DataFrame:
                .when(F.col("_v").isNull() | ~is_object, F.lit("body"))
                .when(F.coalesce(F.size(states), F.lit(0)) <= 0, F.lit("no_states"))
                .otherwise(F.lit("ok")))
+    raw_states = F.try_variant_get(F.col("_v"), "$.states", "variant")
+    wrong_kind = (outcome == "no_states") & states.isNull() & raw_states.isNotNull() & ~F.is_variant_null(raw_states)
     return (parsed.withColumn("states", F.when(ok_status & is_object, states))
+            .withColumn("states_not_array", F.coalesce(wrong_kind, F.lit(False)))
             .withColumn("outcome", outcome).drop("_v"))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,46 +20,53 @@ from airtrail.streaming.live_status import final_tables, merge_batch
 from airtrail.streaming.state import BatchStore
 
 
-def cut_in_ranges(messages: DataFrame, k: int) -> DataFrame:
-    """Distinct messages numbered in arrival order and cut into k contiguous ranges of
-    nearly equal size (column `range_no`, 0 to k-1). The numbering is distributed."""
-    distinct = distinct_messages(messages).withColumn("arrival", F.col("timestamp"))
-    numbered = number_rows(distinct, list(ARRIVAL_ORDER), start=0, out_col="_rn")
+def range_starts(messages: DataFrame, k: int) -> list[list]:
+    """Arrival positions (microseconds, partition, offset) at which ranges 2 to k begin, so that
+    k ranges of the arrival order hold nearly equal numbers of messages. Only positions are
+    numbered, in parallel; payloads are not read."""
+    positions = messages.select(F.unix_micros("timestamp").alias("arrival"), "partition", "offset").distinct()
+    numbered = number_rows(positions, list(ARRIVAL_ORDER), start=0, out_col="_rn")
     n = numbered.count()
-    return (numbered.withColumn("range_no", F.floor(F.col("_rn") * k / F.lit(max(n, 1))).cast("int"))
-            .drop("_rn", "arrival"))
+    firsts = sorted({-(-n * r // k) for r in range(1, k)} - {0, n})
+    rows = numbered.where(F.col("_rn").isin(firsts)).orderBy("_rn").select(*ARRIVAL_ORDER).collect()
+    return [list(r) for r in rows]
 
 
-def backfill(spark: SparkSession, data_dir: str, k: int, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def in_range(messages: DataFrame, starts: list[list], r: int) -> DataFrame:
+    """Messages from the start of range r up to the next range's."""
+    position = F.struct(F.unix_micros("timestamp").alias("a"), F.col("partition").alias("p"), F.col("offset").alias("o"))
+
+    def at(start: list):
+        arrival, partition, offset = start
+        return F.struct(F.lit(arrival).cast("bigint").alias("a"), F.lit(partition).cast("int").alias("p"), F.lit(offset).cast("bigint").alias("o"))
+
+    if r > 0:
+        messages = messages.where(position >= at(starts[r - 1]))
+    return messages.where(position < at(starts[r])) if r < len(starts) else messages
+
+
+def backfill(spark: SparkSession, data_dir: str, k: int, work_dir: str | None = None,
+             max_ranges: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay the topic into the dimension and live status in k successive ranges.
 
-    The ranges are written once to the work folder; each range is then merged as one
-    batch, both tables are written after every range, and a rerun resumes after the last
-    committed range. Returns the final (dimension, live status).
+    Each range is merged as one batch and both tables are written after it, with the ranges'
+    boundaries in its commit record. A rerun resumes after the last committed range with those
+    boundaries, whatever its own k; max_ranges stops a run after so many ranges. Returns the
+    (dimension, live status) so far.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     wd = work_dir or new_work_dir(spark, "backfill")
     store = BatchStore(spark, f"{wd}/tables")
+    messages = read_position_messages(spark, data_dir)
     done = store.last_committed()
-    if done is None:
-        # Each run that starts from scratch cuts the ranges into a folder of its own.
-        ranges_path = f"{wd}/ranges-{uuid.uuid4().hex[:12]}"
-        cut_in_ranges(read_position_messages(spark, data_dir), k).write.mode("errorifexists") \
-            .partitionBy("range_no").parquet(ranges_path)
-    else:
-        ranges_path = done[1]["ranges"]
+    starts = range_starts(messages, k) if done is None else done[1]["starts"]
     dim0 = read_dim_aircrafts(spark, data_dir)
     live0 = read_live_status(spark, data_dir)
-    ranges = spark.read.parquet(ranges_path)
-    start = 0 if done is None else done[0] + 1
-    for r in range(start, k):
-        batch = ranges.where(F.col("range_no") == r).drop("range_no")
-        if not merge_batch(spark, store, r, batch, dim0, live0, extra={"ranges": ranges_path}):
-            # an empty range changes nothing but still counts as finished
-            prev = store.last_committed(before=r)
-            info = prev[1] if prev else {"tables": None, "high_water": {}}
-            store.commit(r, {**info, "ranges": ranges_path})
+    first = 0 if done is None else done[0] + 1
+    last = len(starts) + 1 if max_ranges is None else min(first + max_ranges, len(starts) + 1)
+    for r in range(first, last):
+        merge_batch(spark, store, r, in_range(messages, starts, r), dim0, live0, extra={"starts": starts})
     return final_tables(spark, store, dim0, live0)
 
 
@@ -77,6 +83,7 @@ def live_status_drop_batch(spark: SparkSession, data_dir: str, interval_s: int =
     Merging batch after batch in arrival order gives the same tables as merging all
     kept batches at once (first arrival fixes ids and countries, last arrival wins), so
     this runs as one set-based job: find the faulty batches, drop their messages, merge.
+    Both tables are written before one commit record, so readers see both changes or neither.
     """
     decoded = decode_messages(distinct_messages(read_position_messages(spark, data_dir)))
     batch_no = F.floor(instant_seconds(F.col("arrival")) / interval_s)
@@ -86,5 +93,9 @@ def live_status_drop_batch(spark: SparkSession, data_dir: str, interval_s: int =
     shared_dir(spark)
     summary = code_summary(stored_reports(kept)).checkpoint(eager=True)
     when = batch_time or default_batch_time(spark, data_dir)
-    dim = merge_dimension(read_dim_aircrafts(spark, data_dir), summary, when)
-    return upsert_live(read_live_status(spark, data_dir), live_updates(summary, dim))
+    store = BatchStore(spark, new_work_dir(spark, "drop_batch"))
+    store.write(0, "dim_aircrafts", merge_dimension(read_dim_aircrafts(spark, data_dir), summary, when))
+    dim = store.read(store.ref(0), "dim_aircrafts")
+    store.write(0, "live_status", upsert_live(read_live_status(spark, data_dir), live_updates(summary, dim)))
+    store.commit(0, {"tables": store.ref(0)})
+    return store.read(store.ref(0), "live_status")

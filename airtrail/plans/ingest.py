@@ -68,8 +68,8 @@ def poll_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return (counted.groupBy(instant_day(F.col("polled_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_polls"),
         F.count_if(F.col("outcome") == "ok").alias("n_ok"),
-        F.count_if(F.col("outcome") == "no_states").alias("n_empty"),
-        F.count_if(F.col("outcome") == "body").alias("n_bad_body"),
+        F.count_if((F.col("outcome") == "no_states") & ~F.col("states_not_array")).alias("n_empty"),
+        F.count_if((F.col("outcome") == "body") | F.col("states_not_array")).alias("n_bad_body"),
         F.count_if(status == 429).alias("n_rate_limited"),
         F.count_if(status.between(500, 599)).alias("n_server_error"),
         F.count_if(status.isNull()).alias("n_failed"),
@@ -83,3 +83,31 @@ def busiest_polls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     top = poll_counts(spark, data_dir).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "poll_id", "polled_at", "n_published")
+
+
+def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive failed polls, with the poll that ended each one.
+
+    Every failed poll belongs to the last good poll before it. That poll is looked up within
+    the day and, before the day's first good one, among the days' last ones, so no task orders
+    the whole table.
+    """
+    parsed = _parsed(spark, data_dir)
+    good = (F.col("outcome") == "ok") | ((F.col("outcome") == "no_states") & ~F.col("states_not_array"))
+    polls = parsed.select(F.struct("polled_at", "poll_id").alias("at"), good.alias("good"), "status_code",
+                          instant_day(F.col("polled_at")).alias("day"))
+    good_at = F.when(F.col("good"), F.col("at"))
+    days = polls.groupBy("day").agg(F.min(good_at).alias("first"), F.max(good_at).alias("last"))
+    by_day = Window.orderBy("day")
+    days = days.select("day", F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+                       F.min("first").over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+    in_day = Window.partitionBy("day").orderBy("at")
+    placed = (polls.withColumn("_before", F.max(good_at).over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("_after", F.min(good_at).over(in_day.rowsBetween(1, Window.unboundedFollowing)))
+              .where("NOT good").join(days, "day"))
+    runs = placed.groupBy(F.coalesce("_before", "earlier").alias("_since")).agg(
+        F.min("at").alias("a"), F.max("at").alias("z"), F.min(F.coalesce("_after", "later")).alias("next"),
+        F.count(F.lit(1)).alias("n_polls"), F.count_if(F.col("status_code") == 429).alias("n_rate_limited"))
+    return runs.select(F.col("a.poll_id").alias("first_poll_id"), F.col("a.polled_at").alias("first_failed_at"),
+                       F.col("z.polled_at").alias("last_failed_at"), F.col("next.polled_at").alias("recovered_at"),
+                       "n_polls", "n_rate_limited")

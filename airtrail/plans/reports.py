@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrail.functions import (
-    epoch_day, epoch_hour, epoch_hour_of_day, instant_day, instant_hour, instant_seconds,
-    normalize_callsign,
+    epoch_day, epoch_hour, epoch_hour_of_day, has_time, instant_day, instant_hour,
+    instant_seconds, normalize_callsign,
 )
 from airtrail.operators.decode import (
-    MESSAGE_ID, arrival_key, decode_messages, drop_copies, fault_reason, in_box,
+    MESSAGE_ID, arrival_key, decode_messages, decode_stored, drop_copies, fault_reason, in_box,
 )
 from airtrail.operators.stats import finite, lower_median
 from airtrail.plans.common import decoded, distinct_decoded, stored
 from airtrail.plans.warehouse import new_aircraft
-from airtrail.session import shared_dir
+from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_position_messages
+from airtrail.sources.tables import write_table
 
 # Relative standard deviation of the distinct-count sketch; estimates stay well within 5 %.
 DISTINCT_RSD = 0.01
@@ -26,7 +29,7 @@ QUANTILE_ACCURACY = 10000
 
 def _timed_reports(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Stored reports with a timestamp, one per distinct message."""
-    return stored(spark, data_dir, ["timestamp", *columns]).where(F.col("timestamp").isNotNull())
+    return stored(spark, data_dir, ["timestamp", *columns]).where(has_time(F.col("timestamp")))
 
 
 def hourly_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +114,7 @@ def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decode_messages(read_position_messages(spark, data_dir))
     d = d.withColumn("reason", fault_reason(d))
     is_stored = F.col("reason").isNull()
-    late = (is_stored & F.col("timestamp").isNotNull()
-            & (F.unix_micros(F.col("arrival")) - F.col("timestamp") * 1_000_000 > 600_000_000))
+    late = is_stored & F.coalesce(F.col("timestamp") < (F.unix_micros("arrival") - 600_000_000) / 1_000_000, F.lit(False))
     zero = F.col("accepted") & ((F.col("latitude") == 0) | (F.col("longitude") == 0))
     flags = d.select(*MESSAGE_ID, instant_day(F.col("arrival")).alias("day"), "reason",
                      F.coalesce(zero, F.lit(False)).alias("_zero"), late.alias("_late"))
@@ -220,3 +222,41 @@ def reports_in_box(spark: SparkSession, data_dir: str, lat_min: float = 45.8, la
     d = decoded(spark, data_dir, distinct=False)
     inside = d.where(in_box(F.col("latitude"), F.col("longitude"), lat_min, lat_max, lon_min, lon_max))
     return distinct_decoded(inside, ["icao24", "timestamp", "latitude", "longitude"])
+
+
+MAX_TIME_OFFSET_S = 86_400
+
+
+def implausible_reasons(max_off: int = MAX_TIME_OFFSET_S) -> Column:
+    """Reasons why a decoded report's values cannot be right, as an array: position, time, motion.
+
+    Spark orders NaN above all numbers, so a range test also finds NaN."""
+    c = F.col
+    broker_s = F.unix_micros("arrival") / 1_000_000
+    reasons = {"position": ~c("latitude").between(-90, 90) | ~c("longitude").between(-180, 180),
+               "time": ~c("timestamp").between(broker_s - max_off, broker_s + max_off),
+               "motion": F.coalesce(F.isnan("altitude") | (F.abs("altitude") == float("inf")), F.lit(False))
+               | F.coalesce(~c("velocity").between(0, sys.float_info.max), F.lit(False))
+               | F.coalesce(~c("true_track").between(0, 360), F.lit(False))}
+    return F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in reasons.items()]))
+
+
+def implausible_reports(spark: SparkSession, data_dir: str, max_off: int = MAX_TIME_OFFSET_S,
+                        out_path: str | None = None) -> DataFrame:
+    """Quarantine of accepted reports with impossible values, one row per report and reason."""
+    decoded = decode_messages(read_position_messages(spark, data_dir)).where("accepted")
+    rows = decoded.select("partition", "offset", F.explode(implausible_reasons(max_off)).alias("reason"), "icao24", "timestamp").distinct()
+    path = out_path or new_work_dir(spark, "implausible_reports")
+    write_table(rows, path)
+    return spark.read.parquet(path)
+
+
+def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and distinct aircraft per day and cell of a tenth of a degree."""
+    reports = decode_stored(read_position_messages(spark, data_dir)).where(
+        has_time(F.col("timestamp")) & ~F.arrays_overlap(implausible_reasons(), F.array(F.lit("position"), F.lit("time"))))
+    cells = reports.select(*MESSAGE_ID, "icao24", epoch_day(F.col("timestamp")).alias("day"),
+                           F.floor(F.col("latitude") * 10).alias("lat_cell"), F.floor(F.col("longitude") * 10).alias("lon_cell")).distinct()
+    # Counting per aircraft first keeps a busy cell's distinct count small.
+    per_aircraft = cells.groupBy("day", "lat_cell", "lon_cell", "icao24").agg(F.count(F.lit(1)).alias("n"))
+    return per_aircraft.groupBy("day", "lat_cell", "lon_cell").agg(F.sum("n").alias("n_reports"), F.count(F.lit(1)).alias("n_aircraft"))

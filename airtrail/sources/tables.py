@@ -21,17 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return df
 
 
+SCAN_TASKS = "spark.airtrail.scanTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that splits into fewer tasks than there are cores (a few large,
-    unsplittable files) round-robin before CPU-heavy decoding. A large landing already
-    scans as many splits and is left as it is."""
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    try:
-        scanned = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    return df.repartition(target) if scanned < target else df
+    """Deal the rows to as many tasks as the session setting spark.airtrail.scanTasks says, for
+    tables in a few unsplittable files; unset, as by default, the scan is left as it is."""
+    tasks = df.sparkSession.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_position_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,18 +42,28 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,
                       topic: str = "positions_raw", starting_offsets: str = "earliest",
-                      max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
     """The position topic as a stream with the broker's columns.
 
-    A landed folder is read with a fixed schema; `glob` limits it to matching files.
+    Without a broker, source is a landed table: a Parquet file or a folder of part files,
+    read with a fixed schema. A broker's batches hold at most max_offsets_per_trigger messages.
     """
     if kafka_servers:
         return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
+                .option("subscribe", topic).option("startingOffsets", starting_offsets)
+                .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load()
                 .select(*schemas.TOPIC_MESSAGE.fieldNames()))
-    reader = spark.readStream.schema(schemas.TOPIC_MESSAGE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    return read_landed_stream(spark, source, schemas.TOPIC_MESSAGE, max_files_per_trigger)
+
+
+def read_landed_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream, whether it is one Parquet file or a folder of them.
+
+    Spark takes a single file only from a pattern, so the last letter is given as one.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    path = source.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -20,6 +20,7 @@ from airtrail.operators.decode import DECODED_COLUMNS, decode_messages, stored_r
 from airtrail.operators.warehouse import code_summary, live_updates, merge_dimension
 from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_dim_aircrafts, read_live_status
+from airtrail.sources.tables import table_path
 from airtrail.sources.topic import read_topic_stream
 from airtrail.streaming.state import BatchStore, advance, new_messages
 
@@ -46,12 +47,11 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
     Returns False for an empty batch, which changes nothing and commits nothing."""
     prev = store.last_committed(before=batch_id)
     info = prev[1] if prev else {"tables": None, "high_water": {}}
-    fresh = new_messages(messages, info["high_water"]).cache()
+    decoded = decode_messages(new_messages(store, batch_id, messages, info["high_water"])).cache()
     try:
-        if fresh.isEmpty():
+        if decoded.isEmpty():
             return False
-        high_water = advance(info["high_water"], fresh)
-        decoded = decode_messages(fresh)
+        high_water = advance(store, batch_id, info["high_water"], decoded)
         counts = with_fault(decoded).agg(
             F.count_if(F.col("accepted")).alias("received"),
             F.count_if(F.col("reason").isNull()).alias("stored")).first()
@@ -71,7 +71,7 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
                 else:
                     dim = store.read(tables, "dim_aircrafts")
                     live = store.read(tables, "live_status")
-                when = batch_time or fresh.agg(F.max("timestamp").cast("timestamp_ntz")).first()[0]
+                when = batch_time or decoded.agg(F.max("arrival").cast("timestamp_ntz")).first()[0]
                 store.write(batch_id, "dim_aircrafts", merge_dimension(dim, summary, when))
                 merged_dim = store.read(store.ref(batch_id), "dim_aircrafts")
                 updates = live_updates(summary, merged_dim, keep_order=True)
@@ -83,7 +83,7 @@ def merge_batch(spark: SparkSession, store: BatchStore, batch_id: int, messages:
                                 "received": int(counts["received"]), "stored": int(counts["stored"])})
         return True
     finally:
-        fresh.unpersist()
+        decoded.unpersist()
 
 
 def final_tables(spark: SparkSession, store: BatchStore, initial_dim: DataFrame,
@@ -99,14 +99,13 @@ def final_tables(spark: SparkSession, store: BatchStore, initial_dim: DataFrame,
 
 def start_live_status_stream(spark: SparkSession, source: str, data_dir: str, work_dir: str,
                              mode: str = QUARANTINE, kafka_servers: str | None = None,
-                             glob: str | None = "position_messages.parquet",
                              available_now: bool = True, interval: str = "180 seconds",
                              max_files_per_trigger: int | None = None):
     """Start the processor's stream; state lives in work_dir (tables and checkpoint)."""
     store = BatchStore(spark, f"{work_dir}/tables")
     dim0 = read_dim_aircrafts(spark, data_dir)
     live0 = read_live_status(spark, data_dir)
-    stream = read_topic_stream(spark, source, kafka_servers=kafka_servers, glob=glob,
+    stream = read_topic_stream(spark, source, kafka_servers=kafka_servers,
                                max_files_per_trigger=max_files_per_trigger)
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
@@ -120,11 +119,10 @@ def start_live_status_stream(spark: SparkSession, source: str, data_dir: str, wo
 
 def run_live_status_stream(spark: SparkSession, data_dir: str, mode: str = QUARANTINE,
                            work_dir: str | None = None, source: str | None = None,
-                           glob: str | None = "position_messages.parquet",
                            max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Consume everything landed so far and return the final (dimension, live status)."""
     wd = work_dir or new_work_dir(spark, "processor")
-    query, store = start_live_status_stream(spark, source or data_dir, data_dir, wd, mode, glob=glob,
+    query, store = start_live_status_stream(spark, source or table_path(data_dir, "position_messages"), data_dir, wd, mode,
                                             max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return final_tables(spark, store, read_dim_aircrafts(spark, data_dir), read_live_status(spark, data_dir))

@@ -1,8 +1,9 @@
 """Continuous publishing of position messages from poll responses landing as files.
 
 Each micro-batch publishes the usable states of polls not published before (a poll
-landed twice is published once) into a topic folder of its own, or to Kafka; a
-replayed batch rewrites its folder, so no poll is lost or published twice.
+landed twice is published once) into a topic folder of its own, or to Kafka. Readers of the
+folder see committed batches only, so no poll is lost or published twice there. Kafka gets each
+message at least once: a batch that fails between sending and its commit is sent again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from airtrail.operators.ingest import (
 )
 from airtrail.plans.ingest import REPORT_COLUMNS
 from airtrail.session import new_work_dir
-from airtrail.sources.topic import decode_published, write_messages
+from airtrail.sources.topic import decode_published, read_landed_stream, write_messages
+from airtrail.sources.tables import table_path
 from airtrail.streaming.state import BatchStore
 
 
@@ -40,7 +42,7 @@ def publish_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_d
 
 
 def run_publish_stream(spark: SparkSession, source: str, work_dir: str | None = None,
-                       glob: str | None = "poll_responses.parquet", available_now: bool = False,
+                       available_now: bool = False,
                        interval: str = "180 seconds", kafka_servers: str | None = None,
                        max_files_per_trigger: int | None = None):
     """Publish from landed responses every `interval` (180 s, the producer's poll period),
@@ -48,12 +50,7 @@ def run_publish_stream(spark: SparkSession, source: str, work_dir: str | None =
     return the published messages decoded back."""
     wd = work_dir or new_work_dir(spark, "publisher")
     store = BatchStore(spark, f"{wd}/state")
-    reader = spark.readStream.schema(schemas.POLL_RESPONSE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = read_landed_stream(spark, source, schemas.POLL_RESPONSE, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: publish_batch(df.sparkSession, store, bid, df, kafka_servers))
               .option("checkpointLocation", f"{wd}/checkpoint"))
@@ -76,4 +73,4 @@ def read_topic(spark: SparkSession, store: BatchStore) -> DataFrame:
 
 def stream_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages published once every landed response has been processed, decoded back."""
-    return run_publish_stream(spark, data_dir, available_now=True)
+    return run_publish_stream(spark, table_path(data_dir, "poll_responses"), available_now=True)

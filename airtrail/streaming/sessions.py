@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail import schemas
-from airtrail.functions import epoch_day, normalize_callsign
+from airtrail.functions import epoch_day, has_time, normalize_callsign
 from airtrail.operators.decode import arrival_key, decode_messages, stored_reports
 from airtrail.operators.history import end_time, session_table, session_uuid, sessionize, thin
 from airtrail.operators.warehouse import code_ids, code_summary, merge_dimension
 from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_dim_aircrafts
+from airtrail.sources.tables import table_path
 from airtrail.sources.topic import read_topic_stream
 from airtrail.streaming.state import BatchStore, advance, new_messages
 
@@ -36,7 +37,7 @@ def _batch_points(reports: DataFrame) -> DataFrame:
     """The batch's points, keeping each one's arrival position for cross-batch ties."""
     last = F.max_by(F.struct("latitude", "longitude", "callsign", "altitude", "velocity_kmh",
                              arrival_key().alias("_arrival")), arrival_key())
-    return (reports.where(F.col("timestamp").isNotNull())
+    return (reports.where(has_time(F.col("timestamp")))
             .groupBy("icao24", F.col("timestamp").alias("ts")).agg(last.alias("_p"))
             .select("icao24", "ts", F.col("_p.latitude").alias("lat"), F.col("_p.longitude").alias("lon"),
                     normalize_callsign(F.col("_p.callsign")).alias("callsign"),
@@ -49,16 +50,16 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
     shared_dir(spark)
     prev = store.last_committed(before=batch_id)
     info = prev[1] if prev else {"high_water": {}, "as_of": None, "tables": None}
-    fresh = new_messages(batch_df, info["high_water"]).cache()
+    fresh = decode_messages(new_messages(store, batch_id, batch_df, info["high_water"])).cache()
     try:
         if fresh.isEmpty():
             return
-        reports = stored_reports(decode_messages(fresh)).cache()
+        reports = stored_reports(fresh)
         tables = info["tables"]
         as_of = info["as_of"]
         if not reports.isEmpty():
             dim_prev = store.read(tables, "dim_aircrafts") if tables is not None else dim0
-            when = fresh.agg(F.max("timestamp").cast("timestamp_ntz")).first()[0] or _dt.datetime(1970, 1, 1)
+            when = fresh.agg(F.max("arrival").cast("timestamp_ntz")).first()[0] or _dt.datetime(1970, 1, 1)
             store.write(batch_id, "dim_aircrafts", merge_dimension(dim_prev, code_summary(reports), when))
             pts = _batch_points(reports)
             mine = store.write(batch_id, "points", pts.withColumn("day", epoch_day(F.col("ts"))),
@@ -101,9 +102,8 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
             elif tables is not None and _has(store, tables, "sessions"):
                 store.write(batch_id, "sessions", store.read(tables, "sessions"))
             tables = store.ref(batch_id)
-        store.commit(batch_id, {"high_water": advance(info["high_water"], fresh), "as_of": as_of,
+        store.commit(batch_id, {"high_water": advance(store, batch_id, info["high_water"], fresh), "as_of": as_of,
                                 "tables": tables})
-        reports.unpersist()
     finally:
         fresh.unpersist()
 
@@ -132,13 +132,13 @@ def current_history(spark: SparkSession, store: BatchStore, dim0: DataFrame) ->
 
 
 def run_sessions_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                        work_dir: str | None = None, glob: str | None = "position_messages.parquet",
+                        work_dir: str | None = None,
                         kafka_servers: str | None = None, available_now: bool = True,
                         interval: str = "180 seconds", max_files_per_trigger: int | None = None):
     wd = work_dir or new_work_dir(spark, "sessions_stream")
     store = BatchStore(spark, f"{wd}/state")
     dim0 = read_dim_aircrafts(spark, data_dir)
-    stream = read_topic_stream(spark, source or data_dir, kafka_servers=kafka_servers, glob=glob,
+    stream = read_topic_stream(spark, source or table_path(data_dir, "position_messages"), kafka_servers=kafka_servers,
                                max_files_per_trigger=max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: sessions_batch(df.sparkSession, store, bid, df, dim0))
@@ -159,7 +159,7 @@ def stream_flight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_flights(reports: DataFrame, allowed_lateness: str = "1 hour",
                    gap: str = "1200 seconds") -> DataFrame:
     """Streaming flights closed by event-time session windows, emitted once in append mode."""
-    r = (reports.where(F.col("timestamp").isNotNull())
+    r = (reports.where(has_time(F.col("timestamp")))
          .withColumn("event_time", F.timestamp_seconds("timestamp"))
          .withWatermark("event_time", allowed_lateness)
          .dropDuplicatesWithinWatermark(["partition", "offset"]))
@@ -177,12 +177,11 @@ def closed_flights(reports: DataFrame, allowed_lateness: str = "1 hour",
 
 
 def run_closed_flights_stream(spark: SparkSession, source: str, work_dir: str | None = None,
-                              glob: str | None = "position_messages.parquet",
                               kafka_servers: str | None = None, available_now: bool = True,
                               interval: str = "180 seconds", allowed_lateness: str = "1 hour",
                               max_files_per_trigger: int | None = None):
     wd = work_dir or new_work_dir(spark, "closed_flights")
-    stream = read_topic_stream(spark, source, kafka_servers=kafka_servers, glob=glob,
+    stream = read_topic_stream(spark, source, kafka_servers=kafka_servers,
                                max_files_per_trigger=max_files_per_trigger)
     flights = closed_flights(stored_reports(decode_messages(stream)), allowed_lateness)
     writer = (flights.writeStream.format("parquet").outputMode("append")
@@ -197,4 +196,4 @@ def run_closed_flights_stream(spark: SparkSession, source: str, work_dir: str |
 
 def stream_closed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights emitted as they closed while the stream consumed the whole topic."""
-    return run_closed_flights_stream(spark, data_dir)
+    return run_closed_flights_stream(spark, table_path(data_dir, "position_messages"))

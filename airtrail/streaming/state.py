@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from airtrail.operators.decode import drop_copies
 
 _COMMITS = "_commits"
+_MESSAGE_IDS = "message_ids"
 
 
 class BatchStore:
@@ -90,12 +91,13 @@ class BatchStore:
         return rows.join(first, ["batch", "attempt"], "left_semi")
 
 
-def new_messages(batch: DataFrame, high_water: dict[str, int]) -> DataFrame:
+def new_messages(store: BatchStore, batch_id: int, batch: DataFrame, high_water: dict[str, int]) -> DataFrame:
     """Messages of a micro-batch not yet processed, without copies.
 
-    Offsets rise in arrival order within a topic partition, so a message at or below a
-    partition's highest processed offset is a copy or a replay and is dropped. The state
-    is one number per topic partition, broadcast to the tasks.
+    A message above its topic partition's highest processed offset is new. One at or below it
+    may still be: files can land in any order. Such messages are looked up by partition and
+    offset among those of earlier batches, limited to the offsets in question; when messages
+    arrive in offset order there are none, and nothing is read.
     """
     unique = drop_copies(batch)
     if not high_water:
@@ -103,12 +105,20 @@ def new_messages(batch: DataFrame, high_water: dict[str, int]) -> DataFrame:
     spark = batch.sparkSession
     marks = spark.createDataFrame([(int(p), int(o)) for p, o in high_water.items()],
                                   "partition int, _high bigint")
-    return (unique.join(F.broadcast(marks), "partition", "left")
-            .where(F.col("_high").isNull() | (F.col("offset") > F.col("_high"))).drop("_high"))
+    marked = unique.join(F.broadcast(marks), "partition", "left")
+    above = F.col("_high").isNull() | (F.col("offset") > F.col("_high"))
+    low, high = marked.where(~above).agg(F.min("offset"), F.max("offset")).first()
+    done = store.committed_rows(_MESSAGE_IDS, before=batch_id) if low is not None else None
+    if done is None:
+        return unique
+    seen = done.where(F.col("offset").between(low, high)).select("partition", "offset")
+    return unique.join(seen, ["partition", "offset"], "left_anti")
 
 
-def advance(high_water: dict[str, int], messages: DataFrame) -> dict[str, int]:
-    """The new highest processed offset per topic partition (one row per partition)."""
+def advance(store: BatchStore, batch_id: int, high_water: dict[str, int], messages: DataFrame) -> dict[str, int]:
+    """Record the batch's message ids (partition, offset) and return the new highest processed
+    offset per topic partition (one row per partition)."""
+    store.write(batch_id, _MESSAGE_IDS, messages.select("partition", "offset"))
     out = dict(high_water)
     for row in messages.groupBy("partition").agg(F.max("offset").alias("m")).collect():
         key = str(row["partition"])

@@ -21,7 +21,7 @@ from airtrail.schemas import TOPIC_MESSAGE
 T0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 
 # One 17-slot state vector as the position API sends it (a made-up aircraft).
-VECTOR = ["icao1", "Lufthansa 123", "Germany", 0, 0, 10.5, 50.1, 0, False, 200.0, 0, 0, 0, 0, 0, False, 0]
+VECTOR = ["4b17aa", " SWR 81K ", "Switzerland", 1_777_900_000, 1_777_900_004, 7.25, 46.75, 3100.5, False, 110.0, 271.5, -2.5, None, 3180.0, "2041", False, 0]
 
 
 def _folder_with(tables: dict) -> str:
@@ -47,16 +47,16 @@ def test_api_vector_end_to_end(spark, sf_dir):
     polls = _polls([(1, 200, json.dumps({"states": [VECTOR]})), (2, 500, "upstream error")])
     d = _folder_with({"poll_responses": polls, **_empty_warehouse(sf_dir)})
     rows = I.publishable_reports(spark, d).collect()
-    assert len(rows) == 1 and rows[0]["callsign"] == "Lufthansa 123" and rows[0]["icao24"] == "icao1"
+    assert len(rows) == 1 and rows[0]["callsign"] == "SWR 81K" and rows[0]["icao24"] == "4b17aa"
     # Land the published message as the broker would and load it (no box filter).
     msgs = encode_messages(I.publishable_reports(spark, d)).select(
         "key", "value", F.lit("positions_raw").alias("topic"), F.lit(0).alias("partition"),
         F.lit(0).cast("bigint").alias("offset"), F.lit(T0).cast("timestamp").alias("timestamp"))
     msgs.select(*TOPIC_MESSAGE.fieldNames()).write.mode("overwrite").parquet(f"{d}/position_messages.parquet")
     dim = W.merged_dimension(spark, d).collect()
-    assert [(r["aircraft_id"], r["transponder_hex"], r["origin_country"]) for r in dim] == [(1, "icao1", "Germany")]
+    assert [(r["aircraft_id"], r["transponder_hex"], r["origin_country"]) for r in dim] == [(1, "4b17aa", "Switzerland")]
     live = W.merged_live_status(spark, d, W.merged_dimension(spark, d)).collect()
-    assert [tuple(r) for r in live] == [(1, "Lufthansa 123", 50.1, 10.5, 0.0, 720.0, 0.0, 0)]
+    assert [tuple(r) for r in live] == [(1, "SWR 81K", 46.75, 7.25, 3100.5, 396.0, 271.5, 1_777_900_000)]
 
 
 def test_bad_responses_give_no_rows(spark, sf_dir):
@@ -74,7 +74,7 @@ def test_bad_responses_give_no_rows(spark, sf_dir):
 def test_position_filters_and_number_kinds(spark, sf_dir):
     zero_lon = VECTOR[:5] + [0.0] + VECTOR[6:]
     no_lon = VECTOR[:5] + [None] + VECTOR[6:]
-    text_num = VECTOR[:5] + ["10.5"] + VECTOR[6:]
+    text_num = VECTOR[:5] + ["7.25"] + VECTOR[6:]
     polls = _polls([(1, 200, json.dumps({"states": [zero_lon, no_lon, text_num, VECTOR]}))])
     d = _folder_with({"poll_responses": polls})
     assert [r["pos"] for r in I.publishable_reports(spark, d).collect()] == [3]

@@ -25,7 +25,7 @@ def test_decode_stream_with_copies_across_batches(spark, odd_dir):
     # The odd tables hold whole rows landed twice; cutting them into files can put a row
     # and its copy into different batches.
     source, _ = land_in_files(f"{odd_dir}/position_messages.parquet", 4)
-    got = D.run_decode_stream(spark, source, glob=None, max_files_per_trigger=1)
+    got = D.run_decode_stream(spark, source, max_files_per_trigger=1)
     _same(got, W.decode_topic_messages(spark, odd_dir))
 
 
@@ -33,21 +33,21 @@ def test_decode_stream_restart(spark, sf_dir):
     _, paths = land_in_files(f"{sf_dir}/position_messages.parquet", 3)
     source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
     shutil.copy2(paths[0], source)
-    D.run_decode_stream(spark, source, work_dir=work, glob=None)
+    D.run_decode_stream(spark, source, work_dir=work)
     for p in paths[1:]:
         shutil.copy2(p, source)
-    _same(D.run_decode_stream(spark, source, work_dir=work, glob=None), W.decode_topic_messages(spark, sf_dir))
+    _same(D.run_decode_stream(spark, source, work_dir=work), W.decode_topic_messages(spark, sf_dir))
 
 
 def test_publish_stream_publishes_each_poll_once(spark, odd_dir):
     source, _ = land_in_files(f"{odd_dir}/poll_responses.parquet", 3, order_by="poll_id")
-    got = P.run_publish_stream(spark, source, glob=None, max_files_per_trigger=1, available_now=True)
+    got = P.run_publish_stream(spark, source, max_files_per_trigger=1, available_now=True)
     _same(got, I.publishable_reports(spark, odd_dir))
 
 
 def test_window_stream(spark, sf_dir):
     source, _ = land_in_files(f"{sf_dir}/position_messages.parquet", 3)
-    got = WI.run_window_stream(spark, source, glob=None, max_files_per_trigger=1)
+    got = WI.run_window_stream(spark, source, max_files_per_trigger=1)
     r = stored(spark, sf_dir, ["icao24", "timestamp"]).where(F.col("timestamp").isNotNull())
     want = r.groupBy(F.timestamp_seconds(F.floor(F.col("timestamp") / 600) * 600).alias("window_start")).agg(
         F.countDistinct("icao24").alias("n_aircraft"), F.count(F.lit(1)).alias("n_reports"))
@@ -56,13 +56,13 @@ def test_window_stream(spark, sf_dir):
 
 def test_session_stream_equals_batch_history(spark, odd_dir):
     source, _ = land_in_files(f"{odd_dir}/position_messages.parquet", 3)
-    got = S.run_sessions_stream(spark, odd_dir, source=source, glob=None, max_files_per_trigger=1)
+    got = S.run_sessions_stream(spark, odd_dir, source=source, max_files_per_trigger=1)
     _same(got, H.flight_sessions_rows(spark, odd_dir))
 
 
 def test_closed_flights_are_emitted_once(spark, sf_dir):
     source, _ = land_in_files(f"{sf_dir}/position_messages.parquet", 2)
-    flights = S.run_closed_flights_stream(spark, source, glob=None, max_files_per_trigger=1)
+    flights = S.run_closed_flights_stream(spark, source, max_files_per_trigger=1)
     assert flights.count() > 0
     assert flights.groupBy("session_uuid").count().where("count > 1").count() == 0
     assert flights.where(F.col("end_time") < F.col("start_time")).count() == 0
@@ -72,13 +72,13 @@ def test_publish_stream_restart(spark, odd_dir):
     _, paths = land_in_files(f"{odd_dir}/poll_responses.parquet", 3, order_by="poll_id")
     source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
     shutil.copy2(paths[0], source)
-    P.run_publish_stream(spark, source, work_dir=work, glob=None, available_now=True)
+    P.run_publish_stream(spark, source, work_dir=work, available_now=True)
     for p in paths[1:]:
         shutil.copy2(p, source)
     # Landing the first file again under a new name must not publish its polls twice.
     shutil.copy2(paths[0], os.path.join(source, "again.parquet"))
     os.utime(os.path.join(source, "again.parquet"), (2_000_000, 2_000_000))
-    got = P.run_publish_stream(spark, source, work_dir=work, glob=None, available_now=True)
+    got = P.run_publish_stream(spark, source, work_dir=work, available_now=True)
     _same(got, I.publishable_reports(spark, odd_dir))
 
 
@@ -86,9 +86,9 @@ def test_window_stream_restart(spark, sf_dir):
     _, paths = land_in_files(f"{sf_dir}/position_messages.parquet", 3)
     source, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
     shutil.copy2(paths[0], source)
-    WI.run_window_stream(spark, source, work_dir=work, glob=None)
+    WI.run_window_stream(spark, source, work_dir=work)
     for p in paths[1:]:
         shutil.copy2(p, source)
-    got = WI.run_window_stream(spark, source, work_dir=work, glob=None)
-    want = WI.run_window_stream(spark, f"{sf_dir}", glob="position_messages.parquet")
+    got = WI.run_window_stream(spark, source, work_dir=work)
+    want = WI.run_window_stream(spark, f"{sf_dir}/position_messages.parquet")
     _same(got, want)
