@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     width = 2 * ROWS
     every = nodes.select("node", F.col("n_shingles").alias("size"), F.explode(F.array(*[
         F.xxhash64(F.lit(b), F.expr(f"substring(signature, {b * width + 1}, {width})")) for b in range(BANDS)])).alias("bucket"))
-    shared = every.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = materialize(every.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "shared_buckets")
     members = materialize(every.join(shared, "bucket", "left_semi").withColumn("percent", F.lit(percent)), "buckets")
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
     sets = materialize(full_sets(docs, wanted, id_col, text_col), "shingles")

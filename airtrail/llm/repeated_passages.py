@@ -123,8 +123,9 @@ def pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
 
 
 def repeated_pieces(found: DataFrame) -> DataFrame:
-    """The pieces whose key occurs more than once."""
-    repeated = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    """The pieces whose key occurs more than once. The keys are stored first: joined with a
+    table, the rows of a very frequent key can be split over several tasks."""
+    repeated = materialize(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "repeated_keys")
     return found.join(repeated, "key", "left_semi")
 
 
