@@ -13,8 +13,9 @@ Jaccard similarity is at least the threshold. The operator groups linked documen
    full shingle sets, and confirmed links merge nodes into components.
 4. Buckets whose nodes already share a component are finished. Later rounds take other
    centres; after star_rounds, all pairs between different components of an open bucket
-   are compared. A crowded bucket, of nodes that share a common passage but no component,
-   is first split by the nodes' other bands, of which similar nodes share several.
+   are compared. In a crowded bucket, of many nodes that resemble each other but are not linked,
+   the pairs come from an exact join instead: similar sets share one of their rarest shingles,
+   early enough for the rest to reach the threshold, so dissimilar pairs are never written.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from airtrail.llm.tables import materialize, read_table
 
 ROWS, BANDS = 5, 40
 BATCH = 25  # signature values read between two pruning decisions
-CROWDED = 50  # pairs per node above which an open bucket is split by other bands
+CROWDED = 4  # pairs per node above which an open bucket is joined on rare shingles
 
 
 def permutations(n: int = ROWS * BANDS) -> np.ndarray:
@@ -158,21 +159,34 @@ def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
 
 
-def _remaining_pairs(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """All pairs of nodes in different components of a bucket; crowded buckets are split first."""
+_DIFFERENT = """x.node < y.node AND x.component <> y.component
+    AND least(x.size, y.size) * 100 >= x.percent * greatest(x.size, y.size)"""
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of nodes in different components of a bucket that can reach the threshold."""
     parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     crowd = (parts.groupBy("bucket").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.col("n")).alias("within"))
              .select("bucket", (F.col("m") * F.col("m") - F.col("within") > 2 * CROWDED * F.col("m")).alias("crowded")))
-    marked = members.join(crowd, "bucket")
-    split = (marked.where("crowded").join(bands.select("node", F.col("bucket").alias("other")), "node")
-             .where("other <> bucket").withColumn("bucket", F.xxhash64("bucket", "other")))
-    columns = ["bucket", "node", "component", "size", "percent"]
-    rows = marked.where("not crowded").select(columns).unionByName(split.select(columns))
-    left, right = rows.alias("x"), rows.alias("y")
-    return (left.join(right, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") < F.col("y.node"))
-                      & (F.col("x.component") != F.col("y.component"))
-                      & (F.least("x.size", "y.size") * 100 >= F.col("x.percent") * F.greatest("x.size", "y.size")))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    marked = materialize(members.join(crowd, "bucket"), "marked")
+    quiet = marked.where("NOT crowded")
+    few = quiet.alias("x").join(quiet.alias("y"), F.expr(f"x.bucket = y.bucket AND {_DIFFERENT}"))
+    crowded = _rare_shingles(marked.where("crowded").select("node", "component", "size", "percent").distinct(), sets)
+    # Up to the first shingle that two sets share they have none in common, so what follows bounds the overlap.
+    many = crowded.alias("x").join(crowded.alias("y"), F.expr(f"""x.shingle = y.shingle AND {_DIFFERENT}
+        AND (100 + x.percent) * least(x.size - x.place, y.size - y.place) >= x.percent * (x.size + y.size)"""))
+    pair = (F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return few.select(*pair).unionByName(many.select(*pair)).distinct()
+
+
+def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each node's rarest shingles with their places, as many as two similar sets need to share one."""
+    own = materialize(nodes.join(sets, "node").withColumn("shingle", F.explode("shingles")).drop("shingles"), "crowded")
+    counts = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    keys = ["node", "component", "size", "percent"]
+    ranked = own.join(counts, "shingle").groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    needed = F.expr("slice(ranked, 1, cast(size - ceil(size * percent / 100) + 1 AS int))")
+    return ranked.select(*keys, F.posexplode(needed).alias("place", "s")).select(*keys, "place", F.col("s.shingle").alias("shingle"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
@@ -206,7 +220,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pending = materialize(pending, "open")
             if pending.isEmpty():
                 break
-        pairs = _star_pairs(pending, turn) if turn < star_rounds else _remaining_pairs(pending, members)
+        pairs = _star_pairs(pending, turn) if turn < star_rounds else _remaining_pairs(pending, sets)
         pairs = (pairs.join(signature.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
                  .join(signature.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b"))
         fresh = materialize(confirmed_links(surviving_pairs(pairs, percent / 100, miss_probability), sets, percent), "confirmed")
