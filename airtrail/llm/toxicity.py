@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airtrail.llm.bytehash import LOWER, Block, mix, prefix_hashes, span_hashes, text_blocks, word_spans
 from airtrail.llm.tables import id_remainder, read_table
 
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 8_000
 HASH_BITS = 20
 STEMS = (4, 5, 6)
 
@@ -57,12 +57,13 @@ def block_terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return pair >> HASH_BITS, pair & ((1 << HASH_BITS) - 1)
 
 
-def fit_machine(doc: np.ndarray, term: np.ndarray, y: np.ndarray, max_terms: int = 1024, n_factors: int = 4,
+def fit_machine(terms: list[np.ndarray], y: np.ndarray, max_terms: int = 512, n_factors: int = 4,
                 steps: int = 400, rate: float = 0.05, decay: float = 1e-5, weight_of_ones: float = 4.0) -> Machine:
-    """Fit to documents with labels y (0 or 1) and distinct (doc, hashed term) pairs.
+    """Fit to documents with labels y (0 or 1), each given by its distinct hashed terms.
 
     Only the max_terms terms whose documents differ most from the others in their labels are
-    kept. Label 1 weighs more, so that a single telling term is enough. Without rows or with one label, the base rate is the score of every document.
+    kept. Label 1 weighs more, so that a single telling term is enough. Without rows or with
+    one label, the base rate is the score of every document.
     """
     n, size = len(y), 1 << HASH_BITS
     share = (y.sum() + 1) / (n + 2)
@@ -70,15 +71,19 @@ def fit_machine(doc: np.ndarray, term: np.ndarray, y: np.ndarray, max_terms: int
     bias = float(np.log(share / (1 - share)))
     if not n or y.min() == y.max():
         return Machine(bias, slot, np.zeros(0), np.zeros((0, n_factors)))
-    count, ones = np.bincount(term, minlength=size), np.bincount(term, y[doc], size)
+    count, ones = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    for own, label in zip(terms, y):
+        count[own] += 1
+        ones[own] += int(label)
     surprise = np.abs(ones - count * share) / np.sqrt(np.maximum(count, 1) * share * (1 - share) + 1)
     surprise[count < 3] = 0
     chosen = np.argsort(-surprise, kind="stable")[:max_terms]
     chosen = chosen[surprise[chosen] > 2.5]
     slot[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen)), np.float32)
-    known = slot[term] >= 0
-    x[doc[known], slot[term[known]]] = 1
+    for i, own in enumerate(terms):
+        known = slot[own]
+        x[i, known[known >= 0]] = 1
     random = np.random.default_rng(7)
     state = [np.array([bias]), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), n_factors))]
     mean, square = [np.zeros_like(s) for s in state], [np.zeros_like(s) for s in state]
@@ -119,9 +124,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
     sample = texts.select(F.col("label").cast("double").alias("label"), "text").mapInArrow(terms_of, "label double, terms binary").collect()
-    terms = [np.frombuffer(r["terms"], np.int32) for r in sample]
-    machine = fit_machine(np.repeat(np.arange(len(terms)), [len(t) for t in terms]),
-                          np.concatenate([*terms, np.zeros(0, np.int32)]).astype(np.int64), np.array([r["label"] for r in sample]))
+    machine = fit_machine([np.frombuffer(r["terms"], np.int32) for r in sample], np.array([r["label"] for r in sample]))
+    del sample
 
     @F.arrow_udf("double")
     def toxicity(text: pa.Array) -> pa.Array:
