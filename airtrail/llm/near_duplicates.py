@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = materialize(full_sets(docs, wanted, id_col, text_col), "shingles")
     signature = nodes.select("node", "signature")
 
-    links, found = None, None
+    found = None
     for turn in range(star_rounds + 1):
         pending = _open_buckets(members, found)
         if found is not None:
@@ -224,8 +224,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = (pairs.join(signature.select(F.col("node").alias("a"), F.col("signature").alias("sig_a")), "a")
                  .join(signature.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b"))
         fresh = materialize(confirmed_links(surviving_pairs(pairs, percent / 100, miss_probability), sets, percent), "confirmed")
-        links = fresh if links is None else links.unionByName(fresh)
-        found = connected_components(links)
+        if found is None:
+            found = connected_components(fresh)
+        elif not fresh.isEmpty():  # the groups so far stand for all earlier links
+            found = connected_components(fresh.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     groups = nodes.join(found, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -14,6 +14,7 @@ import pytest
 
 from airtrail.llm import article_text, chat_format, decontamination, near_duplicates, page_language, quality_classifier, \
     quality_rules, repeated_passages, source_mix, toxicity
+from airtrail.llm.components import connected_components
 from airtrail.llm.page_layouts import example_pages
 from airtrail.llm.run_index import longest_matches, suffix_array
 
@@ -76,6 +77,20 @@ def test_crowded_buckets_lose_no_link(docs, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == want
 
 
+def test_components_of_chains_hubs_and_repeated_links(spark):
+    rng = random.Random(9)
+    links = [(i + 1, i) for i in range(100, 140)] + [(500, i) for i in range(501, 560)] + [(7, 7), (None, 8), (3, None)]
+    links += [(rng.randint(1000, 1080), rng.randint(1000, 1080)) for _ in range(60)] * 2
+    group = {x: {x} for a, b in links if None not in (a, b) and a != b for x in (a, b)}
+    for a, b in links:
+        if a in group and b in group and group[a] is not group[b]:
+            group[a] |= group[b]
+            for x in group[b]:
+                group[x] = group[a]
+    got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, got)) == sorted((x, min(own)) for x, own in group.items())
+
+
 def test_run_index_finds_longest_matches():
     rng = random.Random(5)
     for _ in range(60):
