@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtrail.functions import instant_day
+from airtrail.functions import instant_day, velocity_to_kmh
+from airtrail.operators.decode import too_long
 from airtrail.operators.ingest import (
     count_states, distinct_polls, encode_messages, explode_states, parse_polls, published,
     state_reports,
 )
+from airtrail.operators.warehouse import code_summary, live_view, load_live, merge_dimension
 from airtrail.session import new_work_dir
-from airtrail.sources import read_poll_responses
+from airtrail.sources import read_dim_aircrafts, read_live_status, read_poll_responses
+from airtrail.sources.tables import table_path, write_table
 from airtrail.sources.topic import read_published, write_messages
 
 REPORT_COLUMNS = ("icao24", "callsign", "origin_country", "timestamp", "longitude", "latitude",
@@ -111,3 +114,27 @@ def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select(F.col("a.poll_id").alias("first_poll_id"), F.col("a.polled_at").alias("first_failed_at"),
                        F.col("z.polled_at").alias("last_failed_at"), F.col("next.polled_at").alias("recovered_at"),
                        "n_polls", "n_rate_limited")
+
+
+def polls_to_live_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load landed API responses into the warehouse without a topic; returns the merged live view.
+
+    Reports arrive in order of poll and position in its response. Those with a code are merged into
+    the dimension, then into the live status, by the rules of the topic's loads; those over a length
+    limit go to the table `quarantine`. New aircraft are stamped with the newest poll's time.
+    """
+    out = out_dir or new_work_dir(spark, "polls")
+    fault = F.coalesce(too_long(F.col("icao24"), F.col("origin_country"), F.col("callsign")), F.lit(False))
+    write_table(publishable_reports(spark, data_dir).where("icao24 IS NOT NULL").withColumn("too_long", fault),
+                f"{out}/reports")
+    reports = spark.read.parquet(f"{out}/reports")
+    write_table(reports.where("too_long").drop("too_long"), f"{out}/quarantine")
+    arrived = (reports.where("NOT too_long").withColumn("velocity_kmh", velocity_to_kmh(F.col("velocity")))
+               .withColumn("arrival", F.col("poll_id")).withColumn("partition", F.lit(0)).withColumn("offset", F.col("pos")))
+    write_table(code_summary(arrived), f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
+    newest = read_poll_responses(spark, data_dir).agg(F.max("polled_at").cast("timestamp_ntz")).first()[0]
+    write_table(merge_dimension(read_dim_aircrafts(spark, data_dir), summary, newest), table_path(out, "dim_aircrafts"))
+    dim = spark.read.parquet(table_path(out, "dim_aircrafts"))
+    write_table(load_live(read_live_status(spark, data_dir), dim, summary), table_path(out, "live_status"))
+    return live_view(spark.read.parquet(table_path(out, "live_status")), dim)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtrail.operators import quality as Q
+from airtrail.operators import repair as R
 from airtrail.session import new_work_dir
 from airtrail.sources import (
     read_delete_requests, read_dim_aircrafts, read_flight_sessions, read_live_status,
 )
-from airtrail.sources.tables import write_table
+from airtrail.sources.tables import table_path, write_table
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -54,3 +55,21 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_table(dim_left, f"{out}/dim_aircrafts")
     write_table(live_left, f"{out}/live_status")
     return spark.read.parquet(f"{out}/removed")
+
+
+def repair_duplicate_aircraft(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every transponder code one aircraft and return one row per removed id.
+
+    The repaired dimension, live status and flight history are written to a new data folder, and
+    `repaired`, the returned rows, last: the folder counts only once that table is complete, so all
+    three tables change or none. The input tables stay as they are.
+    """
+    dim, live, sessions = _tables(spark, data_dir)
+    out = out_dir or new_work_dir(spark, "repaired")
+    write_table(R.repeated_ids(dim), f"{out}/repeated_ids")
+    ids = spark.read.parquet(f"{out}/repeated_ids")
+    write_table(R.one_row_per_code(dim), table_path(out, "dim_aircrafts"))
+    write_table(R.redirect_live(live, ids), table_path(out, "live_status"))
+    write_table(R.redirect_sessions(sessions, ids), table_path(out, "flight_sessions"))
+    write_table(R.removed_aircraft(ids, live, sessions), f"{out}/repaired")
+    return spark.read.parquet(f"{out}/repaired")

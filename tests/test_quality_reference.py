@@ -13,6 +13,7 @@ JOBS = {
     "restrict_delete": Q.restrict_delete,
     "delete_request_outcomes": Q.delete_request_outcomes,
     "cascade_delete": Q.cascade_delete,
+    "repair_duplicate_aircraft": Q.repair_duplicate_aircraft,
 }
 
 
