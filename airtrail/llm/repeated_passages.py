@@ -32,7 +32,7 @@ from airtrail.llm.tables import materialize, read_table
 LENGTH = 200
 ANCHOR = 64
 INDEX_BYTES = 1 << 20
-PIECE = "key bigint, digest bigint, text_key bigint, start int, windows int"
+PIECE = "key bigint, digest bigint, text_key bigint, start int, windows int, copies bigint"
 
 
 SPANS = T.ArrayType(T.StructType().add("low", T.IntegerType()).add("high", T.IntegerType()))
@@ -116,8 +116,8 @@ def pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array(digest.view(np.int64)),
                      batch.column("text_key").take(pa.array(doc + block.first)),
-                     pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                    ["key", "digest", "text_key", "start", "windows"])
+                     pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(np.ones(len(doc), np.int64))],
+                    ["key", "digest", "text_key", "start", "windows", "copies"])
 
     return texts.select("text_key", "text").mapInArrow(cut, PIECE)
 
@@ -125,7 +125,7 @@ def pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
 def repeated_pieces(found: DataFrame) -> DataFrame:
     """The pieces whose key occurs more than once. The keys are stored first: joined with a
     table, the rows of a very frequent key can be split over several tasks."""
-    repeated = materialize(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "repeated_keys")
+    repeated = materialize(found.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key"), "repeated_keys")
     return found.join(repeated, "key", "left_semi")
 
 
@@ -180,17 +180,18 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
     texts = keyed.where(F.octet_length(text_col) >= length).select(F.col("_text_key").alias("text_key"), F.col(text_col).alias("text"))
     found = materialize(repeated_pieces(pieces(texts, length, anchor)), "pieces")
     distinct = found.groupBy("key", "digest").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "start", "windows")).alias("at"))
+        F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "windows")).alias("at"))
     crowds = materialize(distinct.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("key"), "crowds")
     if not crowds.isEmpty():
-        packed = found.join(crowds, "key", "left_semi").select("text_key", "start", "windows").distinct()
+        # Equal texts are dealt out once, with their number: a window that only they hold is repeated too.
+        packed = found.join(crowds, "key", "left_semi").groupBy("text_key", "start", "windows").agg(F.sum("copies").alias("copies"))
         parts = (packed.join(texts.dropDuplicates(["text_key"]), "text_key")
-                 .select("text_key", F.col("start").alias("shift"),
+                 .select("text_key", F.col("start").alias("shift"), "copies",
                          F.expr(f"substring(cast(text AS binary), start + 1, windows + {length - 1})").alias("text")))
         found = materialize(found.join(crowds, "key", "left_anti")
                             .unionByName(repeated_pieces(_single_windows(parts, length))), "pieces")
         distinct = found.groupBy("key", "digest").agg(
-            F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "start", "windows")).alias("at"))
+            F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "windows")).alias("at"))
 
     wanted = distinct.select("key", "digest", "copies", "at.*").groupBy("text_key").agg(
         F.collect_list(F.struct("key", "digest", "copies", "start", "windows")).alias("pieces"))
@@ -211,7 +212,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
 
 
 def _single_windows(parts: DataFrame, length: int) -> DataFrame:
-    """Every window of the parts (text_key, shift, text) as a piece of its own."""
+    """Every window of the parts (text_key, shift, copies, text) as a piece of its own."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
@@ -220,8 +221,8 @@ def _single_windows(parts: DataFrame, length: int) -> DataFrame:
                 shift = batch.column("shift").take(row).to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array(key.view(np.int64)), batch.column("text_key").take(row),
-                     pa.array((start + shift).astype(np.int32)), pa.array(windows.astype(np.int32))],
-                    ["key", "digest", "text_key", "start", "windows"])
+                     pa.array((start + shift).astype(np.int32)), pa.array(windows.astype(np.int32)), batch.column("copies").take(row)],
+                    ["key", "digest", "text_key", "start", "windows", "copies"])
 
     return parts.mapInArrow(cut, PIECE)
 

@@ -119,6 +119,15 @@ def test_repeated_passages(docs, crowded):
     assert len(got) == len(rows) and all(bytes(r["rest"]) == want[r["doc_id"]] for r in got)
 
 
+def test_copies_of_a_short_text_around_a_common_phrase(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh", k=7)) + "COMMONPHRASE" + "".join(rng.choices("abcdefgh", k=7)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:10])], "doc_id int, text string")
+    got = repeated_passages.remove_repeated_passages(docs, length=20, anchor=7, crowded=1).collect()
+    assert {r["doc_id"]: bytes(r["rest"]).decode() for r in got} == {
+        i: "" if i < 10 or i >= 40 else texts[i] for i in range(50)}
+
+
 def test_contamination(spark, docs):
     texts = [t for _, t, _ in _rows(docs)]
     items = [(1, " ".join(texts[9].split()[3:20])), (2, "ONE two"), (3, ""), (4, None), (10, texts[12]), (10, texts[12])]
