@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,15 +20,21 @@ from airtrail.llm.crf import Chain, fit_chain
 from airtrail.llm.page_layouts import example_pages
 from airtrail.llm.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
+#: A value of an attribute. Quotes count only directly after the equals sign; elsewhere they are plain characters.
+VALUE = r"""\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*(?=[\s>]))"""
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^=>]|={VALUE}|=(?!{VALUE}))*)>|<[!?][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"\s+")
 
 #: Elements whose contents are never text of the page.
 HIDDEN = frozenset("script style noscript template title svg iframe object select textarea button head".split())
+#: Hidden elements that hold plain text, in which tags do not count.
+PLAIN = frozenset("script style title textarea iframe".split())
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp
 small span strike strong sub sup time tt u var wbr""".split())
+#: Elements that do not end the line of text of a hidden element without an end.
+WITHIN = INLINE | {"option", "optgroup"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a new element of the given kind ends.
 ENDS = {"li": {"li", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}}
@@ -48,6 +54,48 @@ class LeafBlock(NamedTuple):
     main: str | None       # the label, on training pages
 
 
+def page_tags(page: str) -> tuple[list[re.Match], dict[int, int]]:
+    """Tags and comments of a page, and for each hidden element that is closed before its parent
+    the numbers of its two tags. A script or style without an end takes the rest of the page."""
+    tags: list[re.Match] = []
+    ends: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []
+    depth: Counter[str] = Counter()
+
+    def close(tag: str) -> int:
+        while True:
+            name, k = stack.pop()
+            depth[name] -= 1
+            if name == tag:
+                return k
+
+    at = 0
+    while match := TOKEN.search(page, at):
+        at = match.end()
+        tag, k = (match["tag"] or "").lower(), len(tags)
+        tags.append(match)
+        if not tag or tag in INLINE or tag in VOID:
+            continue
+        if match["close"]:
+            if depth[tag]:
+                begin = close(tag)
+                if tag in HIDDEN:
+                    ends[begin] = k
+        elif not match["attributes"].endswith("/"):
+            if tag in PLAIN:
+                other = re.compile(rf"</{tag}\s*>" if tag in ("script", "style") else rf"</?{tag}\b", re.I).search(page, at)
+                if other and other[0][1] == "/":
+                    at = other.start()
+                elif tag in ("script", "style"):
+                    ends[k] = k + 1
+                    break
+            elif tag in ("button", "select") and depth[tag]:  # these cannot hold one another
+                close(tag)
+            stack.append((tag, k))
+            depth[tag] += 1
+    return tags, ends
+
+
 def leaf_blocks(page: str) -> list[LeafBlock]:
     """Texts between block-level tags, with character references decoded and white space joined."""
     out: list[LeafBlock] = []
@@ -70,10 +118,13 @@ def leaf_blocks(page: str) -> list[LeafBlock]:
             text.append(html.unescape(raw))
             linked += len(text[-1]) if in_link else 0
 
-    at = 0
-    while match := TOKEN.search(page, at):
+    tags, ends = page_tags(page)
+    at = k = 0
+    while k < len(tags):
+        match = tags[k]
         add(page[at:match.start()])
         at = match.end()
+        k += 1
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
@@ -85,11 +136,13 @@ def leaf_blocks(page: str) -> list[LeafBlock]:
             continue
         if tag in HIDDEN:
             if not match["close"] and not match["attributes"].endswith("/"):
-                closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                if closing:
-                    at = closing.end()
-                elif tag != "head":
-                    at = len(page)
+                if k - 1 in ends:
+                    k = ends[k - 1] + 1
+                    at = tags[k - 1].end() if k <= len(tags) else len(page)
+                elif tag != "head":  # without an end, only the line of text after the tag is hidden
+                    while k < len(tags) and (tags[k]["tag"] or "br").lower() in WITHIN:
+                        k += 1
+                    at = tags[k].start() if k < len(tags) else len(page)
             continue
         flush()
         if match["close"]:
@@ -142,8 +195,9 @@ def main_text(page: str, chain: Chain) -> str:
 def extract_articles(pages: DataFrame, html_col: str = "html", training_pages: list[str] | None = None) -> DataFrame:
     """All rows and columns of pages with text, the article's blocks joined by line ends.
 
-    Null and empty pages, and pages without an article, have an empty text. Unclosed tags,
-    comments and quotes are tolerated. A column named text is replaced.
+    Null and empty pages, and pages without an article, have an empty text. Unclosed tags
+    and stray quotes are tolerated; an unclosed script, style or comment takes the rest of the
+    page. A column named text is replaced.
     """
     chain = train_extractor(training_pages or example_pages())
 

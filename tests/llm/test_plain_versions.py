@@ -204,6 +204,18 @@ def test_article_blocks():
     assert article_text.main_text("", chain) == "" and article_text.main_text("<p <b", chain) is not None
 
 
+@pytest.mark.parametrize("page, want", [  # malformed on purpose
+    ("<p title=it's>Hello. It's fine.</p>", ["Hello. It's fine."]),
+    ("<p title='a>b'>Hello.</p>", ["Hello."]),
+    ("<div><button>Share</div><p>Article.</p>", ["Article."]),
+    ("<body><button>Share<p>Article.</p><button>Like</button><p>More.</p>", ["Article.", "More."]),
+    ("<select><option>a<option>b<p>Article.</p><svg><path d=1><p>More.</p>", ["Article.", "More."]),
+    ("<object><p>No player</p></object><template><p>Article.</p>", ["Article."]),
+    ("<p>Article.</p><script>x = '<p>no text</p>'", ["Article."])])
+def test_malformed_pages_keep_their_text(page, want):
+    assert [b.text for b in article_text.leaf_blocks(page)] == want
+
+
 def test_scores_separate_held_out_rows(spark):
     rng = random.Random(1)  # made-up texts: junk is full of symbols, toxic ones hold "grumpf" forms
     rows = []
