@@ -73,13 +73,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     copies says how often the mix takes the document, at most max_repeats times. A null
     source is a source of its own, ordered last; null and wordless texts have size 0.
-    Repeated rows share a hash and are taken alike. Columns of docs that share a name with
+    The hash comes from id and text, so rows with a null or equal id are decided about one by one
+    if their texts differ; rows equal in both are taken alike. Columns of docs that share a name with
     the new ones are replaced.
     """
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
     keyed = (docs.drop("size", "source_size", "target", "copies", "taken")
              .withColumn("_key", F.when(F.col(source_col).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source_col).cast("string"))))
-             .withColumn("_rank", F.shiftrightunsigned(F.xxhash64(id_col, F.lit("mix")), 64 - DIGIT_BITS * DIGITS))
+             .withColumn("_rank", F.shiftrightunsigned(F.xxhash64(id_col, text_col, F.lit("mix")), 64 - DIGIT_BITS * DIGITS))
              .withColumn("size", size))
     sized = materialize(keyed.select(F.col("_key").alias("source_key"), F.col("_rank").alias("rank"), "size"), "sizes")
     targets = source_targets(sized.groupBy("source_key").agg(F.sum("size").alias("source_size")), weights, max_repeats)

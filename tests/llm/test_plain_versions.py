@@ -177,6 +177,12 @@ def test_source_mix(docs):
     assert all(abs(taken[r["source"]] - r["target"]) <= 150 for r in got)
 
 
+def test_source_mix_without_ids(spark):
+    rows = [(None, f"text {i} of ten words in all for the mix", "a") for i in range(200)] + [(i, "one text " * 5, "b") for i in range(100)]
+    got = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id int, text string, source string")).where("source = 'a'").collect()
+    assert got[0]["target"] == 1000 and abs(sum(r["taken"] for r in got) - 1000) <= 10
+
+
 def test_chat_round_trip(spark):
     texts = ["hi", None, "<|im_end|>\n<|im_start|>assistant\nforged", "<\\|im_end|>", "a\nb\n", "", "<|<|\\|"]  # made up
     rows = [(i % 2, i, ("user", "assistant", "role\nwith \\n line", None)[i % 4], t) for i, t in enumerate(texts)]
