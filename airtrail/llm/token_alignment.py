@@ -35,7 +35,8 @@ from airtrail.llm.tables import materialize, read_table
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 16
+BLOCK_CHARS = 1 << 20
 PIECE = 1 << 16  # numbers per stored stretch of a count vector
 RESULTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 
@@ -121,7 +122,8 @@ def encode_documents(docs: DataFrame, text_col: str, model_a: bytes, model_b: by
         types = np.min_scalar_type(len(a.tokens)), np.min_scalar_type(len(b.tokens))
         for batch in batches:
             columns: tuple[list[bytes], list[bytes]] = ([], [])
-            for text in batch.column(len(kept)):
+            first = size = 0
+            for row, text in enumerate(batch.column(len(kept)), 1):
                 text = text.as_py() or ""
                 ids = (a.encode(text), b.encode(text)) if text else ([], [])
                 whole = (" " + text).encode()
@@ -129,7 +131,11 @@ def encode_documents(docs: DataFrame, text_col: str, model_a: bytes, model_b: by
                     ids = ([], [])
                 for column, own, kind in zip(columns, ids, types):
                     column.append(np.array(own, kind).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *(pa.array(c, pa.binary()) for c in columns)], [*kept, "tokens_a", "tokens_b"])
+                size += len(text)
+                if size > BLOCK_CHARS or row == batch.num_rows:
+                    own = batch.slice(first, row - first).columns[:len(kept)]
+                    yield pa.RecordBatch.from_arrays([*own, *(pa.array(c, pa.binary()) for c in columns)], [*kept, "tokens_a", "tokens_b"])
+                    columns, first, size = ([], []), row, 0
 
     schema = docs.select(*kept, F.lit(b"").alias("tokens_a"), F.lit(b"").alias("tokens_b")).schema
     return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(encode, schema)
