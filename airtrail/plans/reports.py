@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from airtrail.functions import (
 from airtrail.operators.decode import (
     MESSAGE_ID, arrival_key, decode_messages, decode_stored, drop_copies, fault_reason, in_box,
 )
+from airtrail.operators.plausibility import MAX_TIME_OFFSET_S, implausible_reasons, placed_in_time_and_space
 from airtrail.operators.stats import finite, lower_median
 from airtrail.plans.common import decoded, distinct_decoded, stored
 from airtrail.plans.warehouse import new_aircraft
@@ -224,21 +223,6 @@ def reports_in_box(spark: SparkSession, data_dir: str, lat_min: float = 45.8, la
     return distinct_decoded(inside, ["icao24", "timestamp", "latitude", "longitude"])
 
 
-MAX_TIME_OFFSET_S = 86_400
-
-
-def implausible_reasons(max_off: int = MAX_TIME_OFFSET_S) -> Column:
-    """Reasons why a decoded report's values cannot be right, as an array: position, time, motion.
-
-    Spark orders NaN above all numbers, so a range test also finds NaN."""
-    c = F.col
-    broker_s = F.unix_micros("arrival") / 1_000_000
-    reasons = {"position": ~c("latitude").between(-90, 90) | ~c("longitude").between(-180, 180),
-               "time": ~c("timestamp").between(broker_s - max_off, broker_s + max_off),
-               "motion": F.coalesce(F.isnan("altitude") | (F.abs("altitude") == float("inf")), F.lit(False))
-               | F.coalesce(~c("velocity").between(0, sys.float_info.max), F.lit(False))
-               | F.coalesce(~c("true_track").between(0, 360), F.lit(False))}
-    return F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in reasons.items()]))
 
 
 def implausible_reports(spark: SparkSession, data_dir: str, max_off: int = MAX_TIME_OFFSET_S,
@@ -254,7 +238,7 @@ def implausible_reports(spark: SparkSession, data_dir: str, max_off: int = MAX_T
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and distinct aircraft per day and cell of a tenth of a degree."""
     reports = decode_stored(read_position_messages(spark, data_dir)).where(
-        has_time(F.col("timestamp")) & ~F.arrays_overlap(implausible_reasons(), F.array(F.lit("position"), F.lit("time"))))
+        has_time(F.col("timestamp")) & placed_in_time_and_space())
     cells = reports.select(*MESSAGE_ID, "icao24", epoch_day(F.col("timestamp")).alias("day"),
                            F.floor(F.col("latitude") * 10).alias("lat_cell"), F.floor(F.col("longitude") * 10).alias("lon_cell")).distinct()
     # Counting per aircraft first keeps a busy cell's distinct count small.
