@@ -1,11 +1,17 @@
 """Streams end with the batch results, whatever the batch cuts and restarts."""
 
+import datetime as dt
+import json
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from airtrail import schemas
 from airtrail.plans import history as H
 from airtrail.plans import ingest as I
 from airtrail.plans import warehouse as W
@@ -14,7 +20,8 @@ from airtrail.streaming import decode as D
 from airtrail.streaming import publish as P
 from airtrail.streaming import sessions as S
 from airtrail.streaming import windows as WI
-from tests.landing import land_in_files
+from airtrail.streaming.state import BatchStore
+from tests.landing import land_in_files, messages_table
 
 
 def _same(a, b):
@@ -60,12 +67,58 @@ def test_session_stream_equals_batch_history(spark, odd_dir):
     _same(got, H.flight_sessions_rows(spark, odd_dir))
 
 
-def test_closed_flights_are_emitted_once(spark, sf_dir):
-    source, _ = land_in_files(f"{sf_dir}/position_messages.parquet", 2)
-    flights = S.run_closed_flights_stream(spark, source, max_files_per_trigger=1)
-    assert flights.count() > 0
-    assert flights.groupBy("session_uuid").count().where("count > 1").count() == 0
-    assert flights.where(F.col("end_time") < F.col("start_time")).count() == 0
+def _closed(flights):
+    """Closed flights by aircraft, for comparing a stream with the batch job."""
+    return flights.where(F.col("end_time").isNotNull()).select("session_uuid", "callsign", "start_time", "end_time", "route_waypoints")
+
+
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_closed_flights_equal_the_batch_job(spark, odd_dir, n_files, tmp_path):
+    """Each flight comes once, whatever the files, although reports come late and one is dated 2100."""
+    landed, paths = land_in_files(f"{odd_dir}/position_messages.parquet", n_files)
+    newest = stored(spark, odd_dir, ["timestamp"]).agg(F.max("timestamp")).first()[0]
+    # A made-up report with a wrong date, first in the topic.
+    first = pq.read_table(paths[0])
+    wrong = {"key": b"fff000", "topic": "positions_raw", "partition": 99, "offset": 1, "timestamp": first["timestamp"][0].as_py(),
+             "value": json.dumps({"icao24": "fff000", "timestamp": 4_102_444_800, "latitude": 46.5, "longitude": 8.0}).encode()}
+    pq.write_table(pa.concat_tables([first, pa.Table.from_pylist([wrong], schema=first.schema)]), paths[0])
+    os.utime(paths[0], (1_000_000, 1_000_000))
+    got = S.run_closed_flights_stream(spark, landed, max_files_per_trigger=1).cache()
+    assert got.count() == got.select("session_uuid").distinct().count() > 0
+    assert got.where("icao24 = 'fff000'").count() == 0
+    _same(_closed(got), _closed(H.flight_sessions_rows(spark, odd_dir, as_of=newest)))
+
+
+def _message(code, ts, offset, **fields):
+    """A made-up topic message, arriving ten seconds after its time."""
+    value = {"icao24": code, "timestamp": ts, "latitude": 46.5, "longitude": 8.0, **fields}
+    return {"key": code.encode(), "value": json.dumps(value).encode(), "topic": "positions_raw", "partition": 0, "offset": offset,
+            "timestamp": dt.datetime.fromtimestamp(max(ts, 1_777_900_000) + 10, dt.timezone.utc)}
+
+
+def test_flight_batches_rewrite_only_touched_parts(spark, tmp_path):
+    t = 1_777_900_000
+    codes = [f"c{i}" for i in range(40)]
+    files = [[_message(c, t + 180 * k, 100 * i + k) for i, c in enumerate(codes) for k in range(5)],
+             [_message("c7", t + 1020, 5000), _message("c7", t + 86400 * 40, 5001)],
+             # A late report bridges the two flights of c8 that this file first leaves apart.
+             [_message("c8", t + 3000, 5002)], [_message("c8", t + 1850, 5003, callsign="LATE")]]
+    for i, rows in enumerate(files):
+        messages_table(rows, str(tmp_path / f"in{i}.parquet"))
+    store = BatchStore(spark, str(tmp_path / "state"))
+    dim0 = spark.createDataFrame([], schemas.DIM_AIRCRAFTS)
+    for i in range(len(files)):
+        S.sessions_batch(spark, store, i, spark.read.parquet(str(tmp_path / f"in{i}.parquet")), dim0, lateness_s=0)
+    written = [len(list((tmp_path / "state/flights" / f"batch={i}").glob("attempt=*/part=*"))) for i in range(len(files))]
+    assert written[0] > 5 and written[1:] == [1, 1, 1]
+    flights = {(r["callsign"], int(r["start_time"].timestamp()), len(r["route_waypoints"])) for r in S.current_history(spark, store, dim0).collect()}
+    assert flights == {(None, t, 3), (None, t, 4), (None, t + 86400 * 40, 1), ("LATE", t, 5)}
+    # The clock stands 40 days later, so c8's late reports change a flight that was handed on before.
+    closed = S.closed_flights(spark, store)
+    assert closed.count() == len(codes)
+    assert [(r["callsign"], int(r["end_time"].timestamp())) for r in closed.where("icao24 = 'c8'").collect()] == [("LATE", t + 3000)]
+    handed_on = store.committed_rows("closed_flights").where("icao24 = 'c3'")
+    assert handed_on.count() == 1
 
 
 def test_publish_stream_restart(spark, odd_dir):
