@@ -1,6 +1,7 @@
 """Column expressions used across the jobs; all run inside the JVM."""
 
 from airtrail.functions.text import normalize_callsign, sql_length, strip_unicode_space
+from airtrail.functions.geo import distance_m, map_curve
 from airtrail.functions.jsonfields import variant_double, variant_integer, variant_text
 from airtrail.functions.timeutil import (
     epoch_day, epoch_hour, epoch_hour_of_day, epoch_to_timestamp, has_time, instant_day,
@@ -9,6 +10,7 @@ from airtrail.functions.timeutil import (
 from airtrail.functions.units import velocity_to_kmh
 
 __all__ = [
+    "distance_m", "map_curve",
     "normalize_callsign", "sql_length", "strip_unicode_space",
     "variant_double", "variant_integer", "variant_text",
     "epoch_day", "epoch_hour", "epoch_hour_of_day", "epoch_to_timestamp", "has_time",

@@ -1,23 +1,6 @@
--- uses: decoded
-WITH usable AS (
-  SELECT * FROM stored
-  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-    AND abs("timestamp" - epoch_us(arrival) / 1000000) <= 86400
-),
-pts AS (
-  SELECT icao24, "timestamp" AS ts, latitude AS lat, longitude AS lon, altitude FROM usable
-  QUALIFY row_number() OVER (PARTITION BY icao24, "timestamp" ORDER BY arrival DESC, "partition" DESC, "offset" DESC) = 1
-),
-pairs AS (
-  SELECT *, lag(ts) OVER w AS ts0, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0, lag(altitude) OVER w AS altitude0
-  FROM pts WINDOW w AS (PARTITION BY icao24 ORDER BY ts)
-),
-marks AS (
-  SELECT icao24, ts AS snapshot_ts, lat, lon, altitude, 0 AS age_s FROM pts WHERE ts % 300 = 0
-  UNION ALL
-  SELECT icao24, m, lat0 + (lat - lat0) * (m - ts0) / (ts - ts0), lon0 + (lon - lon0) * (m - ts0) / (ts - ts0),
-         altitude0 + (altitude - altitude0) * (m - ts0) / (ts - ts0), m - ts0
-  FROM (SELECT *, unnest(generate_series((ts0 // 300 + 1) * 300, ts - 1, 300)) AS m
-        FROM pairs WHERE ts - ts0 <= 1200)
-)
-SELECT icao24, snapshot_ts, lat AS latitude, lon AS longitude, altitude, age_s FROM marks
+-- uses: decoded, usable_points
+SELECT icao24, ts AS snapshot_ts, lat AS latitude, lon AS longitude, altitude, 0 AS age_s FROM usable_points WHERE ts % 300 = 0
+UNION ALL
+SELECT icao24, m, lat0 + (lat - lat0) * (m - ts0) / (ts - ts0), lon0 + (lon - lon0) * (m - ts0) / (ts - ts0),
+       altitude0 + (altitude - altitude0) * (m - ts0) / (ts - ts0), m - ts0
+FROM (SELECT *, unnest(generate_series((ts0 // 300 + 1) * 300, ts - 1, 300)) AS m FROM pairs WHERE ts - ts0 <= 1200)

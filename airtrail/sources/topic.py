@@ -36,8 +36,9 @@ def decode_published(messages: DataFrame) -> DataFrame:
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages written by write_messages to a folder, decoded."""
-    return decode_published(spark.read.parquet(folder))
+    """Messages written by write_messages to a folder, decoded. One sent again after a failure
+    has a new offset but the same poll and position in its headers, and counts once."""
+    return decode_published(spark.read.parquet(folder)).dropDuplicates(["poll_id", "pos"])
 
 
 def read_topic_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,

@@ -96,13 +96,10 @@ def _continue(touched: DataFrame | None, pts: DataFrame, earlier: DataFrame | No
         F.concat(F.coalesce("_route", none), "route_waypoints").alias("route_waypoints"))
 
 
-def _read_parts(store: BatchStore, refs: dict[str, dict], parts: list[int] | None = None) -> DataFrame | None:
-    """The flight table, or those of its parts."""
-    wanted = [f"{store.root}/flights/batch={ref['batch']}/attempt={ref['attempt']}/part={part}"
-              for part, ref in refs.items() if parts is None or int(part) in parts]
-    if not wanted:
-        return None
-    return store.spark.read.option("basePath", f"{store.root}/flights").parquet(*wanted).select(*_FLIGHT)
+def _flights(store: BatchStore, refs: dict[str, dict], parts: list[int] | None = None) -> DataFrame | None:
+    """The flight table, or some of its parts."""
+    table = store.read_parts("flights", "part", refs, parts)
+    return None if table is None else table.select(*_FLIGHT)
 
 
 def _hand_on(store: BatchStore, batch_id: int, info: dict, clock: int, changed: DataFrame | None, replaced: DataFrame | None,
@@ -147,7 +144,7 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
         if newest is not None:
             new["as_of"] = max(int(newest), info["as_of"]) if info["as_of"] is not None else int(newest)
             new["clock"] = max(int(clock), info["clock"]) if info["clock"] is not None else int(clock)
-            old = _read_parts(store, info["parts"], parts)
+            old = _flights(store, info["parts"], parts)
             touched = _touched_flights(old, pts, gap_s).checkpoint(eager=True) if old is not None else None
             changed = _continue(touched, pts, store.committed_rows("points", before=batch_id), gap_s).checkpoint(eager=True)
             table = changed
@@ -166,7 +163,7 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
 def current_history(spark: SparkSession, store: BatchStore, dim0: DataFrame) -> DataFrame:
     """The flight history table as of the newest committed batch."""
     last = store.last_committed()
-    flights = _read_parts(store, last[1]["parts"]) if last else None
+    flights = _flights(store, last[1]["parts"]) if last else None
     if flights is None:
         return spark.createDataFrame([], schemas.FLIGHT_SESSIONS)
     ids = code_ids(store.read(last[1]["dim"], "dim_aircrafts")).withColumnRenamed("transponder_hex", "icao24")

@@ -48,6 +48,13 @@ class BatchStore:
     def read(self, ref: dict, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}/batch={ref['batch']}/attempt={ref['attempt']}")
 
+    def read_parts(self, name: str, column: str, refs: dict[str, dict], wanted: list | None = None) -> DataFrame | None:
+        """A table whose parts were last written by different batches. refs gives the attempt
+        behind each value of the partition column; wanted limits the values."""
+        values = refs if wanted is None else {str(w) for w in wanted} & set(refs)
+        paths = [f"{self.root}/{name}/batch={refs[v]['batch']}/attempt={refs[v]['attempt']}/{column}={v}" for v in values]
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("batch", "attempt") if paths else None
+
     def commit(self, batch_id: int, info: dict) -> None:
         record = dict(info, attempt=self.attempt(batch_id))
         row = self.spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "info string")
