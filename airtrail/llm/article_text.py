@@ -20,9 +20,10 @@ from airtrail.llm.crf import Chain, fit_chain
 from airtrail.llm.page_layouts import example_pages
 from airtrail.llm.tables import read_table
 
-#: A value of an attribute. Quotes count only directly after the equals sign; elsewhere they are plain characters.
-VALUE = r"""\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*(?=[\s>]))"""
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^=>]|={VALUE}|=(?!{VALUE}))*)>|<[!?][^>]*>""", re.S)
+#: Tags, comments and declarations. Quotes hold a value only directly after an equals sign; elsewhere they are plain
+#: characters. A tag that nothing ends takes the rest of the page, so every character is looked at once.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"""
+                   r"""(?P<attributes>(?>[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)|=)*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -49,7 +50,7 @@ PURPOSE = {word: purpose for purpose, words in PURPOSES.items() for word in word
 
 class LeafBlock(NamedTuple):
     text: str
-    path: tuple[str, ...]  # features of the open elements, outermost first
+    path: tuple[str, ...]  # features of the open elements, the innermost one's last
     linked: int            # characters inside links
     main: str | None       # the label, on training pages
 
@@ -99,7 +100,8 @@ def page_tags(page: str) -> tuple[list[re.Match], dict[int, int]]:
 def leaf_blocks(page: str) -> list[LeafBlock]:
     """Texts between block-level tags, with character references decoded and white space joined."""
     out: list[LeafBlock] = []
-    stack: list[tuple[str, tuple[str, ...], str | None]] = []
+    stack: list[tuple[str, tuple[str, ...], str | None]] = []  # tag, features and label, which elements inside inherit
+    around: Counter[str] = Counter()  # features of all open elements
     text: list[str] = []
     linked = in_link = 0
 
@@ -107,8 +109,7 @@ def leaf_blocks(page: str) -> list[LeafBlock]:
         nonlocal linked
         joined = SPACE.sub(" ", "".join(text)).strip()
         if joined:
-            out.append(LeafBlock(joined, tuple(f for _, own, _ in stack for f in own), linked,
-                                 next((m for _, _, m in reversed(stack) if m is not None), None)))
+            out.append(LeafBlock(joined, (*around, stack[-1][1][-1]) if stack else (), linked, stack[-1][2] if stack else None))
         text.clear()
         linked = 0
 
@@ -118,7 +119,15 @@ def leaf_blocks(page: str) -> list[LeafBlock]:
             text.append(html.unescape(raw))
             linked += len(text[-1]) if in_link else 0
 
-    tags, ends = page_tags(page)
+    def close_last() -> str:
+        tag, own, _ = stack.pop()
+        for feature in own:
+            around[feature] -= 1
+            if not around[feature]:
+                del around[feature]
+        return tag
+
+    tags, hidden_ends = page_tags(page)
     at = k = 0
     while k < len(tags):
         match = tags[k]
@@ -136,8 +145,8 @@ def leaf_blocks(page: str) -> list[LeafBlock]:
             continue
         if tag in HIDDEN:
             if not match["close"] and not match["attributes"].endswith("/"):
-                if k - 1 in ends:
-                    k = ends[k - 1] + 1
+                if k - 1 in hidden_ends:
+                    k = hidden_ends[k - 1] + 1
                     at = tags[k - 1].end() if k <= len(tags) else len(page)
                 elif tag != "head":  # without an end, only the line of text after the tag is hidden
                     while k < len(tags) and (tags[k]["tag"] or "br").lower() in WITHIN:
@@ -146,17 +155,18 @@ def leaf_blocks(page: str) -> list[LeafBlock]:
             continue
         flush()
         if match["close"]:
-            if any(name == tag for name, _, _ in stack):
-                while stack.pop()[0] != tag:
+            if around[f"in {tag}"]:
+                while close_last() != tag:
                     pass
             in_link = 0
         elif tag not in VOID:
-            ends = ENDS.get(tag, {"p"})
-            while stack and stack[-1][0] in ends:
-                stack.pop()
+            while stack and stack[-1][0] in ENDS.get(tag, {"p"}):
+                close_last()
             found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(match["attributes"])}
             names = re.split(r"[^a-z]+", " ".join(v for k, v in found.items() if k != "data-main").lower())
-            stack.append((tag, (f"in {tag}", *sorted({f"for {PURPOSE[n]}" for n in names if n in PURPOSE})), found.get("data-main")))
+            own = (f"in {tag}", *sorted({f"for {PURPOSE[n]}" for n in names if n in PURPOSE}))
+            stack.append((tag, own, found.get("data-main", stack[-1][2] if stack else None)))
+            around.update(own)
     add(page[at:])
     flush()
     return out
@@ -196,8 +206,8 @@ def extract_articles(pages: DataFrame, html_col: str = "html", training_pages: l
     """All rows and columns of pages with text, the article's blocks joined by line ends.
 
     Null and empty pages, and pages without an article, have an empty text. Unclosed tags
-    and stray quotes are tolerated; an unclosed script, style or comment takes the rest of the
-    page. A column named text is replaced.
+    and stray quotes are tolerated; an unclosed script, style, comment or last tag takes the
+    rest of the page. A column named text is replaced.
     """
     chain = train_extractor(training_pages or example_pages())
 

@@ -8,6 +8,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -217,11 +218,21 @@ def test_article_blocks():
     ("<body><button>Share<p>Article.</p><button>Like</button><p>More.</p>", ["Article.", "More."]),
     ("<select><option>a<option>b<p>Article.</p><svg><path d=1><p>More.</p>", ["Article.", "More."]),
     ("<object><p>No player</p></object><template><p>Article.</p>", ["Article."]),
-    ("<p>Article.</p><script>x = '<p>no text</p>'", ["Article."])])
+    ("<p>Article.</p><script>x = '<p>no text</p>'", ["Article."]),
+    ("<p>Article.</p><p>More <b title=", ["Article.", "More"]),
+    # Hidden elements after the first block.
+    *((f"<p>Article.</p><{tag}><p>Hidden</p> words</{tag}><p>More.</p>", ["Article.", "More."]) for tag in ("button", "object", "template", "svg", "noscript"))])
 def test_malformed_pages_keep_their_text(page, want):
     assert [b.text for b in article_text.leaf_blocks(page)] == want
 
 
+@pytest.mark.parametrize("piece", ["<a=", '<a b="', "<!", "<a b='>'", "<", "<title>"])
+def test_broken_pages_take_no_long_time(piece):
+    began = time.process_time()
+    article_text.leaf_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 10
+
+
 def test_scores_separate_held_out_rows(spark):
     rng = random.Random(1)  # made-up texts: junk is full of symbols, toxic ones hold "grumpf" forms
     rows = []
