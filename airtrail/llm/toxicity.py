@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrail.llm.bytehash import LOWER, Block, mix, prefix_hashes, span_hashes, text_blocks, word_spans
-from airtrail.llm.tables import id_remainder, read_table
+from airtrail.llm.tables import id_remainder, materialize, read_table
 
-MAX_TRAINING_ROWS = 8_000
+MAX_TRAINING_ROWS = 12_000
 HASH_BITS = 20
 STEMS = (4, 5, 6)
 
@@ -57,44 +57,65 @@ def block_terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return pair >> HASH_BITS, pair & ((1 << HASH_BITS) - 1)
 
 
-def fit_machine(terms: list[np.ndarray], y: np.ndarray, max_terms: int = 512, n_factors: int = 4,
-                steps: int = 400, rate: float = 0.05, decay: float = 1e-5, weight_of_ones: float = 4.0) -> Machine:
-    """Fit to documents with labels y (0 or 1), each given by its distinct hashed terms.
-
-    Only the max_terms terms whose documents differ most from the others in their labels are
-    kept. Label 1 weighs more, so that a single telling term is enough. Without rows or with
-    one label, the base rate is the score of every document.
+def telling_terms(texts: DataFrame) -> np.ndarray:
+    """Hashed terms that occur in three texts or more and whose texts differ clearly from the
+    others in their labels; texts has the columns label (0 or 1) and text. Spark counts them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, ones = np.zeros((2, (1 << HASH_BITS) + 1), np.int64)  # the last place counts the texts themselves
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                label = batch.column("label").to_numpy()[block.first:block.first + block.rows]
+                doc, term = block_terms(block)
+                n += np.bincount(term, minlength=len(n))
+                ones += np.bincount(term, label[doc], len(n)).astype(np.int64)
+                n[-1] += block.rows
+                ones[-1] += int(label.sum())
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used]), pa.array(ones[used])], ["term", "n", "ones"])
+
+    counted = materialize(texts.mapInArrow(count, "term bigint, n bigint, ones bigint").groupBy("term").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")), "terms")
+    rows, ones = counted.where(F.col("term") == 1 << HASH_BITS).agg(F.sum("n"), F.sum("ones")).first()
+    share = ((ones or 0) + 1) / ((rows or 0) + 2)
+    surprise = F.abs(F.col("ones") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
+    chosen = counted.where((F.col("term") < 1 << HASH_BITS) & (F.col("n") >= 3) & (surprise > 2.5)).select("term")
+    return np.sort(chosen.toArrow().column("term").to_numpy())
+
+
+def fit_machine(chosen: np.ndarray, terms: list[np.ndarray], y: np.ndarray, n_factors: int = 4,
+                steps: int = 200, rate: float = 0.05, decay: float = 1e-5, weight_of_ones: float = 4.0) -> Machine:
+    """Fit to documents with labels y (0 or 1), each given by the places in chosen of its distinct terms.
+
+    Label 1 weighs more, so that a single telling term is enough. Without rows or with one
+    label, the base rate is the score of every document. Only terms that occur are stored, so
+    memory grows with their number and not with documents times terms.
     """
-    n, size = len(y), 1 << HASH_BITS
+    n = len(y)
     share = (y.sum() + 1) / (n + 2)
-    slot = np.full(size, -1, np.int64)
+    slot = np.full(1 << HASH_BITS, -1, np.int64)
     bias = float(np.log(share / (1 - share)))
-    if not n or y.min() == y.max():
+    sizes = np.array([len(t) for t in terms], np.int64)
+    if not n or y.min() == y.max() or not sizes.sum():
         return Machine(bias, slot, np.zeros(0), np.zeros((0, n_factors)))
-    count, ones = np.zeros(size, np.int32), np.zeros(size, np.int32)
-    for own, label in zip(terms, y):
-        count[own] += 1
-        ones[own] += int(label)
-    surprise = np.abs(ones - count * share) / np.sqrt(np.maximum(count, 1) * share * (1 - share) + 1)
-    surprise[count < 3] = 0
-    chosen = np.argsort(-surprise, kind="stable")[:max_terms]
-    chosen = chosen[surprise[chosen] > 2.5]
     slot[chosen] = np.arange(len(chosen))
-    x = np.zeros((n, len(chosen)), np.float32)
-    for i, own in enumerate(terms):
-        known = slot[own]
-        x[i, known[known >= 0]] = 1
+    term = np.concatenate(terms)
+    by_term = np.argsort(term, kind="stable")
+    doc_of = np.repeat(np.arange(n), sizes)[by_term]
+    docs, doc_starts = np.flatnonzero(sizes), (np.cumsum(sizes) - sizes)[sizes > 0]
+    used, term_starts = np.unique(term[by_term], return_index=True)
     random = np.random.default_rng(7)
     state = [np.array([bias]), np.zeros(len(chosen)), random.normal(0, 0.05, (len(chosen), n_factors))]
     mean, square = [np.zeros_like(s) for s in state], [np.zeros_like(s) for s in state]
     importance = np.where(y > 0, weight_of_ones, 1.0) / n
+    sums, slopes = np.zeros((n_factors + 1, n), np.float32), np.zeros((n_factors + 1, len(chosen)), np.float32)
     for step in range(1, steps + 1):
         b, w, v = state
-        mixed = x @ v.astype(np.float32)
-        total = b + x @ w.astype(np.float32) + 0.5 * ((mixed ** 2).sum(1) - x @ (v ** 2).sum(1).astype(np.float32))
+        for k, own in enumerate([w - 0.5 * (v ** 2).sum(1), *v.T]):
+            sums[k, docs] = np.add.reduceat(own.astype(np.float32)[term], doc_starts)
+        total = b + sums[0] + 0.5 * (sums[1:] ** 2).sum(0)
         error = (importance * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - y)).astype(np.float32)
-        slope = x.T @ error
-        gradients = [error.sum(keepdims=True), slope + decay * w, x.T @ (error[:, None] * mixed) - v * slope[:, None] + decay * v]
+        for k, own in enumerate([error, *(error * sums[1:])]):
+            slopes[k, used] = np.add.reduceat(own[doc_of], term_starts)
+        gradients = [error.sum(keepdims=True), slopes[0] + decay * w, slopes[1:].T - v * slopes[0][:, None] + decay * v]
         for k, g in enumerate(gradients):
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.999 * square[k] + 0.001 * g * g
@@ -107,24 +128,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """All rows and columns of docs with score (probability of label 1), held_out and predicted (0.3 or more).
 
     The machine learns from at most max_rows labelled documents outside the held-out fold,
-    chosen by a hash of the id. Null labels and ids are not learned from. Null and empty texts
+    chosen by a hash of the id. Every term that tells the labels apart gets a weight; the
+    driver holds those terms of the sample only, however long its texts. Null labels and ids are not learned from. Null and empty texts
     have no terms and get the bias as their score; without labels every score is 0.5. Repeated
     rows are scored alike. Columns of docs that share a name with the new ones are replaced.
     """
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("id IS NOT NULL AND label IS NOT NULL")
              .where(id_remainder(F.col("id"), folds) != held_out_fold).orderBy(F.xxhash64("id"), "id", "label").limit(max_rows))
 
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
+    texts = materialize(texts.select(F.col("label").cast("double").alias("label"), "text"), "training_texts")
+    chosen = telling_terms(texts)
+
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 doc, term = block_terms(block)
-                at = np.searchsorted(doc, np.arange(block.rows + 1)).astype(np.int32)
-                terms = [term[a:b].astype(np.int32).tobytes() for a, b in zip(at[:-1], at[1:])]
+                place = np.searchsorted(chosen, term)
+                hit = np.append(chosen, -1)[place] == term
+                doc, place = doc[hit], place[hit].astype(np.int32)
+                at = np.searchsorted(doc, np.arange(block.rows + 1))
+                terms = [place[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("label").slice(block.first, block.rows), pa.array(terms, pa.binary())], ["label", "terms"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
-    sample = texts.select(F.col("label").cast("double").alias("label"), "text").mapInArrow(terms_of, "label double, terms binary").collect()
-    machine = fit_machine([np.frombuffer(r["terms"], np.int32) for r in sample], np.array([r["label"] for r in sample]))
+    sample = texts.mapInArrow(terms_of, "label double, terms binary").toArrow()
+    machine = fit_machine(chosen, [np.frombuffer(t, np.int32) for t in sample.column("terms").to_pylist()], sample.column("label").to_numpy())
     del sample
 
     @F.arrow_udf("double")
