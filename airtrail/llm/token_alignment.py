@@ -109,6 +109,22 @@ class Aligner(NamedTuple):
         return b * len(self.lengths_a) + a
 
 
+class Counts:
+    """Corpus-wide counts of id pairs by their perfect-hash numbers, and the highest of each B id."""
+
+    def __init__(self, number: PerfectHash, pairs: np.ndarray, counts: np.ndarray, size_a: int, size_b: int):
+        self.number, self.pairs, self.counts = number, pairs, counts
+        self.best = np.zeros(size_b, np.int64)
+        np.maximum.at(self.best, pairs // size_a, counts)
+
+    def of(self, pair: np.ndarray) -> np.ndarray:
+        """The pairs' counts, 0 for pairs outside the table."""
+        if not len(self.pairs):
+            return np.zeros(len(pair), np.int64)
+        place = self.number(pair)
+        return np.where((place >= 0) & (self.pairs[place] == pair), self.counts[place], 0)
+
+
 def encode_documents(docs: DataFrame, text_col: str, model_a: bytes, model_b: bytes) -> DataFrame:
     """Columns of docs but the text, with the ids of both tokenizers as packed numbers.
 
@@ -227,6 +243,7 @@ def align_tokenizers(docs: DataFrame, ranks_a: str, model_b: str, text_col: str
     counts = materialize(link_counts(encoded, aligner), "link_counts")
     pairs = materialize(counts.select("pair").distinct(), "pairs")
     ranges = portions(pairs, len(tokens_a), max_pairs)
+    table = Counts(PerfectHash(np.zeros(0)), np.zeros(0, np.int64), np.zeros(0, np.int64), len(tokens_a), len(tokens_b))
     for first, last in ranges:
         within = F.col("pair").between(first * len(tokens_a), (last + 1) * len(tokens_a) - 1)
         keys = pairs.where(within).toArrow().column("pair").to_numpy()
@@ -234,40 +251,39 @@ def align_tokenizers(docs: DataFrame, ranks_a: str, model_b: str, text_col: str
         by_number = np.empty(len(keys), np.int64)
         by_number[number(keys)] = keys
         vector = summed_vector(counts.where(within), number, len(keys))
-        rows = look_up(rows, aligner, number, by_number, vector)
+        table = Counts(number, by_number, vector, len(tokens_a), len(tokens_b))
         if last != ranges[-1][1]:
-            rows = materialize(rows, "partial_sums")
-    return describe(rows, aligner)
+            rows = materialize(look_up(rows, aligner, table), "partial_sums")
+    return describe(rows, aligner, table)
+
+
+def add_sums(part: pa.RecordBatch, table: Counts, pair: np.ndarray, at_b: np.ndarray, link_ends: np.ndarray) -> pa.RecordBatch:
+    """Add what the table's pairs contribute to n_best and count_sum of some documents."""
+    n = table.of(pair)
+    for name, values in (("n_best", (n > 0) & (n == table.best[at_b])), ("count_sum", n)):
+        sums = np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[link_ends])
+        part = part.set_column(part.schema.get_field_index(name), name, pa.array(sums + part.column(name).to_numpy()))
+    return part
 
 
-def look_up(rows: DataFrame, aligner: Aligner, number: PerfectHash, keys: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Add what the given pairs contribute to n_best and count_sum."""
-    best = np.zeros(len(aligner.lengths_b), np.int64)
-    np.maximum.at(best, keys // len(aligner.lengths_a), counts)
-    table = rows.sparkSession.sparkContext.broadcast((number, keys, counts, best))
+def look_up(rows: DataFrame, aligner: Aligner, table: Counts) -> DataFrame:
+    """Add one portion's counts and keep the ids for the next."""
+    shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, keys, counts, best = table.value
         for batch in batches:
             for where, a, b, _, n_b in aligner.blocks(batch):
                 at_a, at_b, _ = aligner.align(a, b)
-                pair = aligner.pairs(a[at_a], b[at_b])
-                place = number(pair)
-                n = np.where((place >= 0) & (keys[place] == pair), counts[place], 0)
-                top = (n > 0) & (n == best[b[at_b]])
-                link_ends = np.searchsorted(at_b, np.concatenate([[0], np.cumsum(n_b)]))
-                part = batch.slice(where.start, where.stop - where.start)
-                for name, values in (("n_best", top), ("count_sum", n)):
-                    sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[link_ends]
-                    place_of = part.schema.get_field_index(name)
-                    part = part.set_column(place_of, name, pa.array(np.diff(sums) + part.column(name).to_numpy()))
-                yield part
+                link_ends = np.searchsorted(at_b, np.cumsum([0, *n_b]))
+                yield add_sums(batch.slice(where.start, where.stop - where.start), shared.value, aligner.pairs(a[at_a], b[at_b]), b[at_b], link_ends)
 
     return rows.mapInArrow(add, rows.schema)
 
 
-def describe(rows: DataFrame, aligner: Aligner) -> DataFrame:
-    """Replace the packed ids by the token, group and link numbers and the groups as text."""
+def describe(rows: DataFrame, aligner: Aligner, table: Counts) -> DataFrame:
+    """Add the last portion's counts, and replace the packed ids by the token, group and link
+    numbers and the groups as text."""
+    shared = rows.sparkSession.sparkContext.broadcast(table)
     kept = [c for c in rows.columns if c not in ("tokens_a", "tokens_b")]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,13 +300,14 @@ def describe(rows: DataFrame, aligner: Aligner) -> DataFrame:
                 order = np.empty(len(a) + len(b), np.int64)
                 order[np.arange(len(a)) + b_before[np.cumsum(last_a) - last_a]] = a + last_a * size_a
                 order[np.arange(len(b)) + a_through[np.cumsum(last_b) - last_b]] = b + 2 * size_a + last_b * size_b
-                ends = np.concatenate([[0], np.cumsum(n_a + n_b)])
+                ends = np.cumsum([0, *(n_a + n_b)])
                 groups = ["".join(map(texts.__getitem__, order[i:j].tolist()))[:-1] for i, j in zip(ends[:-1], ends[1:])]
-                ends_b = np.concatenate([[0], np.cumsum(n_b)])
+                ends_b = np.cumsum([0, *n_b])
                 n_groups = np.diff(np.concatenate([[0], np.cumsum(last_b)])[ends_b])
-                n_links = np.diff(np.searchsorted(at_b, ends_b))
+                link_ends = np.searchsorted(at_b, ends_b)
                 part = batch.slice(where.start, where.stop - where.start).select(kept)
-                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, (n_a, n_b, n_groups, n_links)), pa.array(groups, pa.string())],
+                part = add_sums(part, shared.value, aligner.pairs(a[at_a], b[at_b]), b[at_b], link_ends)
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, (n_a, n_b, n_groups, np.diff(link_ends))), pa.array(groups, pa.string())],
                                                  [*kept, "n_a", "n_b", "n_groups", "n_links", "groups"])
 
     numbers = {c: F.lit(0).cast("bigint") for c in ("n_a", "n_b", "n_groups", "n_links")}
