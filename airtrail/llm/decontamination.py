@@ -8,17 +8,20 @@ word, its prefix: the rarest in the corpus. The steps are a prefix-filtered join
    rarest word and the word that follows it.
 2. Join document words with these keys. The key's place in the window gives the only place
    where the window can start; it must lie inside the document.
-3. Compare the remaining places word by word with the whole window.
+3. Compare the words from there on with the whole window, in the same pass.
 
+The windows are broadcast, in several parts if they are many, so texts are never shuffled.
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtrail.llm.tables import broadcast_if_small, materialize, read_table
+from airtrail.llm.tables import broadcast_if_small, broadcast_parts, materialize, read_table
 
 WINDOW = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -37,12 +40,22 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, width: int) -> Da
         f"transform(sequence(0, greatest(size(w) - {width}, 0)), i -> slice(w, i + 1, {width}))")).alias("window")).distinct()
 
 
+def _united(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _single_words(words: DataFrame) -> DataFrame:
+    """words (key, w) with a row for each word and its place; the outer form keeps the planner
+    from splitting the text a second time for a filter on empty arrays."""
+    return words.select("*", F.posexplode_outer("w").alias("at", "word"))
+
+
 def keyed_windows(windows: DataFrame, words: DataFrame) -> DataFrame:
     """Distinct windows with their rarest word, the word after it and its place."""
     distinct = windows.select("window").distinct()
     vocabulary = materialize(distinct.select(F.explode("window").alias("word")).distinct(), "vocabulary")
-    counts = (words.select(F.explode("w").alias("word")).join(broadcast_if_small(vocabulary), "word")
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    found = _united([_single_words(words).join(part, "word").select("word") for part in broadcast_parts(vocabulary, "word")])
+    counts = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     rarest = (distinct.select("window", F.posexplode("window").alias("place", "word")).join(counts, "word")
               .groupBy("window").agg(F.count(F.lit(1)).alias("present"), F.min(F.struct("n", "place", "word")).alias("k"))
               .where("present = size(window)"))  # a word that no document has rules the window out
@@ -63,21 +76,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     words = keyed.select(F.col("_key").alias("key"), plain_words(F.col(text_col)).alias("w"))
     windows = materialize(item_windows(items, item_id_col, item_text_col, width), "windows")
     keys = materialize(keyed_windows(windows, words), "keys")
-    places = (words.select("key", F.size("w").alias("n"), F.posexplode(F.expr(
-                  "arrays_zip(w, slice(w, 2, greatest(size(w) - 1, 0)))")).alias("at", "pair"))
-              .select("key", "n", "at", F.col("pair.w").alias("word"), F.col("pair.1").alias("next"))
-              .join(broadcast_if_small(keys), "word")
-              .where("(after IS NULL OR after = next) AND at >= place AND at - place + size(window) <= n")
-              .select("key", (F.col("at") - F.col("place")).alias("start"), "window"))
-    candidates = materialize(places.groupBy("key").agg(F.collect_set(F.struct("start", "window")).alias("places")), "candidates")
-    found = materialize(
-        words.join(broadcast_if_small(candidates), "key")
-        .select("key", F.expr("filter(places, p -> slice(w, p.start + 1, size(p.window)) = p.window)").alias("found"))
-        .where("size(found) > 0").dropDuplicates(["key"]), "found")
-    items_found = (found.select("key", F.explode("found.window").alias("window")).distinct().join(windows, "window")
+    same = """at >= place AND at - place + size(window) <= size(w) AND (after IS NULL OR get(w, at + 1) = after)
+        AND slice(w, at - place + 1, size(window)) = window"""
+    places = _united([_single_words(words).join(part, "word").where(same).select("key", (F.col("at") - F.col("place")).alias("start"), "window")
+                      for part in broadcast_parts(keys, "word")])
+    found = materialize(places.distinct(), "found")
+    items_found = (found.select("key", "window").distinct().join(windows, "window")
                    .groupBy("key").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items")))
-    covered = found.select("key", F.expr("""size(array_distinct(flatten(transform(found,
-        p -> sequence(p.start, p.start + size(p.window) - 1)))))""").cast("bigint").alias("n_hit"))
+    covered = found.groupBy("key").agg(F.collect_list(F.expr("sequence(start, start + size(window) - 1)")).alias("hit")).select(
+        "key", F.size(F.array_distinct(F.flatten("hit"))).cast("bigint").alias("n_hit"))
     result = covered.join(items_found, "key", "left").withColumnRenamed("key", "_key")
     return (keyed.withColumn("n_words", F.size(plain_words(F.col(text_col))).cast("bigint"))
             .join(broadcast_if_small(materialize(result, "contaminated")), "_key", "left").drop("_key")

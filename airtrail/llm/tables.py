@@ -33,3 +33,16 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = 32 << 20) -> DataFrame:
     joins by a shuffle. df should be a stored table, since measuring reads it."""
     used = df.agg(F.sum(F.length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0
     return F.broadcast(df) if used <= limit_bytes else df
+
+
+def broadcast_parts(df: DataFrame, key: str, limit_bytes: int = 32 << 20) -> list[DataFrame]:
+    """df cut by a hash of its key into parts of about limit_bytes, each marked for broadcasting.
+
+    Joining every part with a large table and uniting the results equals one join, without
+    moving the large table. df should be a stored table, since measuring reads it.
+    """
+    used = df.agg(F.sum(F.length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0
+    parts = used // limit_bytes + 1
+    if parts == 1:
+        return [F.broadcast(df)]
+    return [F.broadcast(df.where(F.pmod(F.xxhash64(key), F.lit(parts)) == i)) for i in range(parts)]
