@@ -178,6 +178,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
     """
     keyed = docs.drop("n_bytes", "removed", "rest").withColumn("_text_key", F.xxhash64(text_col))
     texts = keyed.where(F.octet_length(text_col) >= length).select(F.col("_text_key").alias("text_key"), F.col(text_col).alias("text"))
+    once = texts.dropDuplicates(["text_key"])  # copies are dropped before texts travel
     found = materialize(repeated_pieces(pieces(texts, length, anchor)), "pieces")
     distinct = found.groupBy("key", "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "windows")).alias("at"))
@@ -185,7 +186,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
     if not crowds.isEmpty():
         # Equal texts are dealt out once, with their number: a window that only they hold is repeated too.
         packed = found.join(crowds, "key", "left_semi").groupBy("text_key", "start", "windows").agg(F.sum("copies").alias("copies"))
-        parts = (packed.join(texts.dropDuplicates(["text_key"]), "text_key")
+        parts = (packed.join(once, "text_key")
                  .select("text_key", F.col("start").alias("shift"), "copies",
                          F.expr(f"substring(cast(text AS binary), start + 1, windows + {length - 1})").alias("text")))
         found = materialize(found.join(crowds, "key", "left_anti")
@@ -195,7 +196,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
 
     wanted = distinct.select("key", "digest", "copies", "at.*").groupBy("text_key").agg(
         F.collect_list(F.struct("key", "digest", "copies", "start", "windows")).alias("pieces"))
-    segments = (texts.join(wanted, "text_key").select("text_key", F.col("text").cast("binary").alias("text"), "pieces")
+    segments = (once.join(wanted, "text_key").select("text_key", F.col("text").cast("binary").alias("text"), "pieces")
                 .select(F.expr(f"""inline(transform(pieces, p -> struct(p.key AS key, p.digest AS digest, p.copies AS copies,
                                    substring(text, p.start + 1, p.windows + {length - 1}) AS segment)))""")))
     marks = materialize(marked_windows(segments, length).distinct(), "marks")
