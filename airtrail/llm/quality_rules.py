@@ -27,6 +27,7 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
 FEATURES = {
     "n_words": "cast(n_words AS double)",
     "mean_word_length": "word_chars / greatest(n_words, 1)",
@@ -56,7 +57,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     words inside three-word windows that occur more than once in the text. Null texts have
     zero everywhere. Columns of docs that share a name with a statistic are replaced.
     """
-    names = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
+    names = STATISTICS
     kept = [c for c in docs.columns if c != text_col and c not in names]
     text = F.coalesce(F.col(text_col), F.lit(""))
     length = F.length("_text")
@@ -176,12 +177,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Statistics and verdict of every document; labels holds (id, label), 0 marking bad texts.
 
     Null labels are ignored, and documents without a label are only judged. Base failures
-    are left out of learning, since their verdict is fixed. Repeated rows are kept.
+    are left out of learning, since their verdict is fixed. Repeated rows are kept. Columns of
+    docs that share a name with a statistic, a feature or a verdict are replaced.
     """
-    statistics = materialize(text_statistics(docs, text_col), "statistics")
+    own = docs.drop(*[c for c in (*FEATURES, "base_failed", "rule", "kept") if c not in (id_col, text_col)])
+    statistics = materialize(text_statistics(own, text_col), "statistics")
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         id_col, (F.col(label_col) == 0).cast("int").alias("bad"))
-    labelled = (statistics.where(~base_failure()).join(known, id_col)
+    labelled = (statistics.where(~base_failure()).select(id_col, *STATISTICS).join(known, id_col)
                 .withColumn("pruning", F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 0))
     return apply_rules(statistics, learn_rules(labelled))
 

@@ -90,12 +90,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # The document at the threshold may be long: fill what it leaves open with shorter ones after it.
     shorter = (sized.join(broadcast_if_small(plan.select("source_key", "limit", "gap")), "source_key")
                .where("rank >= limit AND size <= gap AND size > 0").select("source_key", "rank", "size"))
-    plan = hash_thresholds(shorter, plan, "second_limit").drop("budget").withColumnRenamed("source_key", "_key")
-    extra = F.expr("_rank < limit OR (size <= gap AND _rank < second_limit)").cast("int")
+    plan = hash_thresholds(shorter, plan, "second_limit").select(
+        F.col("source_key").alias("_key"), "source_size", "target", F.struct("whole", "limit", "gap", "second_limit").alias("_plan"))
+    extra = F.expr("_rank < _plan.limit OR (size <= _plan.gap AND _rank < _plan.second_limit)").cast("int")
     return (keyed.join(broadcast_if_small(plan), "_key", "left")
-            .withColumn("copies", F.least(F.col("whole") + extra, F.lit(max_repeats)))
+            .withColumn("copies", F.least(F.col("_plan.whole") + extra, F.lit(max_repeats)))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .drop("_key", "_rank", "whole", "limit", "gap", "second_limit"))
+            .drop("_key", "_rank", "_plan"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
