@@ -15,7 +15,9 @@ Jaccard similarity is at least the threshold. The operator groups linked documen
    centres; after star_rounds, all pairs between different components of an open bucket
    are compared. In a crowded bucket, of many nodes that resemble each other but are not linked,
    the pairs come from an exact join instead: similar sets share one of their rarest shingles,
-   early enough for the rest to reach the threshold, so dissimilar pairs are never written.
+   early enough for the rest to reach the threshold. Sets are joined by size class, since the
+   two sizes tell how early that is; what many unlinked texts have in common comes too late in
+   all of them to be joined on.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from airtrail.llm.tables import materialize, read_table
 ROWS, BANDS = 5, 40
 BATCH = 25  # signature values read between two pruning decisions
 CROWDED = 4  # pairs per node above which an open bucket is joined on rare shingles
+CLASS_RATIO = 1.05  # growth of set sizes from one size class to the next
 
 
 def permutations(n: int = ROWS * BANDS) -> np.ndarray:
@@ -173,20 +176,33 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     few = quiet.alias("x").join(quiet.alias("y"), F.expr(f"x.bucket = y.bucket AND {_DIFFERENT}"))
     crowded = _rare_shingles(marked.where("crowded").select("node", "component", "size", "percent").distinct(), sets)
     # Up to the first shingle that two sets share they have none in common, so what follows bounds the overlap.
-    many = crowded.alias("x").join(crowded.alias("y"), F.expr(f"""x.shingle = y.shingle AND {_DIFFERENT}
+    many = crowded.alias("x").join(crowded.alias("y"), F.expr(f"""x.shingle = y.shingle AND x.own = y.other AND x.other = y.own AND {_DIFFERENT}
         AND (100 + x.percent) * least(x.size - x.place, y.size - y.place) >= x.percent * (x.size + y.size)"""))
     pair = (F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     return few.select(*pair).unionByName(many.select(*pair)).distinct()
 
 
+def _size_class(size: str) -> str:
+    return f"cast(floor(ln({size}) / ln({CLASS_RATIO}D) + 1e-9D) AS int)"
+
+
 def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each node's rarest shingles with their places, as many as two similar sets need to share one."""
+    """Each node's rarest shingles with their places, per size class of a possible partner.
+
+    Sets of sizes s and t reach the threshold only with p * (s + t) / (100 + p) shingles in common,
+    so one of them is among the first s + 1 less that many. Shingles that no other node has are left out.
+    """
     own = materialize(nodes.join(sets, "node").withColumn("shingle", F.explode("shingles")).drop("shingles"), "crowded")
     counts = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     keys = ["node", "component", "size", "percent"]
     ranked = own.join(counts, "shingle").groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
-    needed = F.expr("slice(ranked, 1, cast(size - ceil(size * percent / 100) + 1 AS int))")
-    return ranked.select(*keys, F.posexplode(needed).alias("place", "s")).select(*keys, "place", F.col("s.shingle").alias("shingle"))
+    classes = F.expr(f"sequence({_size_class('ceil(size * percent / 100)')}, {_size_class('size * 100 / percent')})")
+    smallest = f"greatest(pow({CLASS_RATIO}D, other), size * percent / 100D)"
+    common = f"ceil(percent * (size + {smallest}) / (100 + percent) - 1e-6D)"
+    early = F.expr(f"""filter(transform(slice(ranked, 1, cast(greatest(size - {common} + 1, 1) AS int)),
+        (s, i) -> struct(i AS place, s.shingle AS shingle, s.n AS n)), s -> s.n > 1)""")
+    return (ranked.select(*keys, "ranked", F.expr(_size_class("size")).alias("own"), F.explode(classes).alias("other"))
+            .select(*keys, "own", "other", F.explode(early).alias("s")).select(*keys, "own", "other", "s.place", "s.shingle"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,

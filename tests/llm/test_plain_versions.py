@@ -12,12 +12,14 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airtrail.llm import article_text, chat_format, decontamination, near_duplicates, page_language, quality_classifier, \
     quality_rules, repeated_passages, source_mix, toxicity
 from airtrail.llm.components import connected_components
 from airtrail.llm.page_layouts import example_pages
 from airtrail.llm.run_index import longest_matches, suffix_array
+from airtrail.llm.tables import broadcast_parts
 
 WORD = "[^\x20\x09-\x0d]+"
 DOCS = "doc_id bigint, text string, lang string, source string, size string, score string"
@@ -78,6 +80,35 @@ def test_crowded_buckets_lose_no_link(docs, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == want
 
 
+def test_common_part_of_unlinked_texts_is_no_join_key(spark):
+    rng = random.Random(6)  # made-up texts: four fifths are the same in all, yet no two are linked
+    common = [rng.getrandbits(60) for _ in range(240)]
+    sets = []
+    for node in range(120):
+        sets.append((node, sorted(common + [rng.getrandbits(60) for _ in range(rng.randint(56, 70))])))
+    nodes = spark.createDataFrame([(n, n, len(s), 75) for n, s in sets], "node bigint, component bigint, size bigint, percent int")
+    keys = near_duplicates._rare_shingles(nodes, spark.createDataFrame(sets, "node bigint, shingles array<bigint>"))
+    joined = keys.alias("x").join(keys.alias("y"), F.expr("x.shingle = y.shingle AND x.own = y.other AND x.other = y.own AND x.node < y.node"))
+    assert joined.count() <= 2 * len(sets)
+
+
+def test_sets_near_the_threshold_meet_on_a_rare_shingle(spark):
+    rng = random.Random(8)
+    sets = []
+    for i in range(60):
+        base = [rng.getrandbits(60) for _ in range(rng.randint(1, 60))]
+        more = [rng.getrandbits(60) for _ in range(len(base) // 7)]
+        fewer = base[len(base) // 4:]
+        sets += [sorted(base), sorted(base[len(more):] + more), sorted(fewer)]
+    nodes = spark.createDataFrame([(n, n, len(s), 75) for n, s in enumerate(sets)], "node bigint, component bigint, size bigint, percent int")
+    keys = collections.defaultdict(set)
+    for r in near_duplicates._rare_shingles(nodes, spark.createDataFrame(list(enumerate(sets)), "node bigint, shingles array<bigint>")).collect():
+        keys[r["node"]].add((r["shingle"], r["own"], r["other"]))
+    linked = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a]} | {*sets[b]})]
+    assert len(linked) > 60
+    assert all(any((s, q, p) in keys[b] for s, p, q in keys[a]) for a, b in linked)
+
+
 def test_components_of_chains_hubs_and_repeated_links(spark):
     rng = random.Random(9)
     links = [(i + 1, i) for i in range(100, 140)] + [(500, i) for i in range(501, 560)] + [(7, 7), (None, 8), (3, None)]
@@ -129,7 +160,19 @@ def test_copies_of_a_short_text_around_a_common_phrase(spark):
         i: "" if i < 10 or i >= 40 else texts[i] for i in range(50)}
 
 
-def test_contamination(spark, docs):
+def test_copies_send_their_pieces_once(spark, monkeypatch):
+    rng = random.Random(7)
+    text = "".join(rng.choices("abcdefgh", k=900))
+    sent, index = [], repeated_passages.marked_windows
+    monkeypatch.setattr(repeated_passages, "marked_windows", lambda s, n: (sent.append((s.count(), s.select("key", "digest").distinct().count())), index(s, n))[1])
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame([(i, text) for i in range(1000)], "doc_id int, text string"))
+    assert {bytes(r["rest"]) for r in got.collect()} == {b""} and sent[0][0] == sent[0][1]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_contamination(spark, docs, monkeypatch, parts):
+    if parts > 1:  # as with a benchmark too large for one broadcast
+        monkeypatch.setattr(decontamination, "broadcast_parts", lambda df, key: broadcast_parts(df, key, 1000))
     texts = [t for _, t, _ in _rows(docs)]
     items = [(1, " ".join(texts[9].split()[3:20])), (2, "ONE two"), (3, ""), (4, None), (10, texts[12]), (10, texts[12])]
     pattern = "[^\x00-\x2f\x3a-\x60\x7b-\x7f]+"
@@ -264,6 +307,15 @@ def test_page_language(spark):
     assert got[1] == "de" and got[2] == "en" and 3 in got
 
 
+def test_columns_named_like_helpers(spark, docs):
+    names = ("bad", "pruning", "limit", "gap", "whole", "second_limit", "rank", "key", "w", "at", "word", "rule", "kept", "mean_word_length")
+    odd = docs.select("doc_id", "text", "source", *[F.lit("own").alias(n) for n in names])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")).distinct()
+    assert quality_rules.judge_quality(odd, labels).where("bad = 'own' AND limit = 'own'").count() == docs.count()
+    for result in (source_mix.mix_sources(odd), decontamination.find_contamination(odd, docs, item_id_col="doc_id")):
+        assert result.where(" AND ".join(f"{n} = 'own'" for n in names)).count() == docs.count()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
