@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from airtrail import schemas
 from airtrail.functions import epoch_day, has_time, instant_seconds, normalize_callsign
-from airtrail.operators.decode import arrival_key, decode_messages, stored_reports
+from airtrail.operators.decode import ARRIVAL_ORDER, arrival_key, decode_messages, stored_reports
 from airtrail.operators.history import end_time, joined_route, session_uuid, sessionize, thin_days, utc_day
-from airtrail.operators.warehouse import code_ids, code_summary, merge_dimension
+from airtrail.operators.warehouse import code_ids, first_per_code, merge_dimension
 from airtrail.session import new_work_dir, shared_dir
 from airtrail.sources import read_dim_aircrafts
 from airtrail.sources.tables import table_path
@@ -38,6 +38,7 @@ from airtrail.streaming.state import BatchStore, advance, new_messages
 PARTS = 16
 ALLOWED_LATENESS_S = 3600
 _FLIGHT = ("icao24", "start_ts", "last_ts", "callsign", "callsign_ts", "route_waypoints")
+_REPORT = (*ARRIVAL_ORDER, "accepted", "icao24", "callsign", "origin_country", "latitude", "longitude", "timestamp")
 _START = {"high_water": {}, "as_of": None, "clock": None, "dim": None, "parts": {}, "n_parts": None, "open": None}
 
 
@@ -68,14 +69,14 @@ def _touched_flights(flights: DataFrame, pts: DataFrame, gap_s: int) -> DataFram
 def _continue(touched: DataFrame | None, pts: DataFrame, earlier: DataFrame | None, gap_s: int) -> DataFrame:
     """The flights that new points belong to, put together with what was known of them."""
     columns = ("icao24", "ts", "lat", "lon", "callsign", "_arrival")
-    pool = pts.select(*columns)
+    latest = pts.select(*columns[:-1])  # one per aircraft and second, and already written
     if touched is not None and earlier is not None:
         spans = touched.select("icao24", "resume", "last_ts")
         days = [r[0] for r in spans.select(F.explode(F.sequence(epoch_day(F.col("resume")), epoch_day(F.col("last_ts"))))).distinct().collect()]
         again = earlier.where(F.col("day").isin(days)).join(spans, "icao24").where(F.col("ts").between(F.col("resume"), F.col("last_ts")))
-        pool = pool.unionByName(again.select(*columns))
-    latest = (pool.groupBy("icao24", "ts").agg(F.max_by(F.struct("lat", "lon", "callsign"), "_arrival").alias("_p"))
-              .select("icao24", "ts", "_p.*").checkpoint(eager=True))
+        latest = (pts.select(*columns).unionByName(again.select(*columns))
+                  .groupBy("icao24", "ts").agg(F.max_by(F.struct("lat", "lon", "callsign"), "_arrival").alias("_p"))
+                  .select("icao24", "ts", "_p.*").checkpoint(eager=True))
     days = sessionize(latest, gap_s=gap_s).groupBy("icao24", F.col("session_start").alias("start_ts"), utc_day()).agg(
         F.max("ts").alias("last_ts"), F.min(F.when(F.col("callsign").isNotNull(), F.struct("ts", "callsign"))).alias("_named"),
         F.array_sort(F.collect_list(F.struct("ts", "lat", "lon"))).alias("points"))
@@ -126,7 +127,7 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
     prev = store.last_committed(before=batch_id)
     info = dict(prev[1] if prev else _START)
     n_parts = info["n_parts"] or n_parts
-    fresh = decode_messages(new_messages(store, batch_id, batch_df, info["high_water"])).cache()
+    fresh = decode_messages(new_messages(store, batch_id, batch_df, info["high_water"])).select(*_REPORT).cache()
     try:
         if fresh.isEmpty():
             return
@@ -135,7 +136,7 @@ def sessions_batch(spark: SparkSession, store: BatchStore, batch_id: int, batch_
         if dim0 is not None and not reports.isEmpty():
             known = store.read(info["dim"], "dim_aircrafts") if info["dim"] else dim0
             when = fresh.agg(F.max("arrival").cast("timestamp_ntz")).first()[0] or _dt.datetime(1970, 1, 1)
-            store.write(batch_id, "dim_aircrafts", merge_dimension(known, code_summary(reports), when))
+            store.write(batch_id, "dim_aircrafts", merge_dimension(known, first_per_code(reports, ["origin_country"]).select("icao24", F.struct(*ARRIVAL_ORDER, "origin_country").alias("first")), when))
             new["dim"] = store.ref(batch_id)
         pts = _batch_points(reports).withColumn("day", epoch_day(F.col("ts")))
         pts = spark.read.schema(pts.schema).parquet(store.write(batch_id, "points", pts.hint("rebalance", "day"), partition_by=["day"]))

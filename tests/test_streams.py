@@ -145,3 +145,15 @@ def test_window_stream_restart(spark, sf_dir):
     got = WI.run_window_stream(spark, source, work_dir=work)
     want = WI.run_window_stream(spark, f"{sf_dir}/position_messages.parquet")
     _same(got, want)
+
+
+def test_first_points_are_not_copied_again(spark, monkeypatch):
+    """Without earlier flights, the batch's points are read as they were written."""
+    pts = spark.sql("SELECT 'c1' AS icao24, id * 60 AS ts, 1.0D AS lat, 2.0D AS lon, 'A1' AS callsign, id AS _arrival FROM range(1, 11)")
+
+    def copied(*args, **kwargs):
+        raise AssertionError("points were copied")
+
+    monkeypatch.setattr(type(pts), "checkpoint", copied)
+    (flight,) = S._continue(None, pts, None, schemas.SESSION_GAP_S).collect()
+    assert (flight["start_ts"], flight["last_ts"], [w["ts"] for w in flight["route_waypoints"]]) == (60, 600, [60, 360])
